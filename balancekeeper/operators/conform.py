@@ -9,7 +9,8 @@ from balancekeeper.functions import invalid_reason
 from balancekeeper.operators.records import one_per_position
 
 REQUIRED = ("transaction_type", "customer_id", "transaction_time")
-DEFAULTS = {"amount": F.lit(0.0).cast("double"), "is_fraud": F.lit(False)}
+# Defaults of the record fields that may be absent.
+DEFAULTS = {"amount": (0.0, "double"), "is_fraud": (False, "boolean")}
 
 
 def fill_defaults(df: DataFrame) -> DataFrame:
@@ -22,9 +23,9 @@ def fill_defaults(df: DataFrame) -> DataFrame:
     missing = [c for c in REQUIRED if c not in df.columns]
     if missing:
         raise ValueError(f"transaction rows lack required columns: {missing}")
-    for name, default in DEFAULTS.items():
+    for name, (default, dtype) in DEFAULTS.items():
         if name not in df.columns:
-            df = df.withColumn(name, default)
+            df = df.withColumn(name, F.lit(default).cast(dtype))
     return df
 
 

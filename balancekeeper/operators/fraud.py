@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from balancekeeper.functions import money, refused_amount_reason
 from balancekeeper.operators.records import one_per_position, valid_records, well_formed_records
 
-_ZERO = F.lit(0).cast("decimal(38,2)")
+def _zero():
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def _valid_once(log: DataFrame, *cols) -> DataFrame:
@@ -21,7 +22,7 @@ def fraud_share_by_customer(log: DataFrame) -> DataFrame:
     return recs.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_valid"),
         F.count(F.when(F.col("is_fraud"), 1)).alias("n_fraud"),
-        F.coalesce(F.sum(F.when(F.col("is_fraud"), money())), _ZERO).cast("double").alias("fraud_amount"))
+        F.coalesce(F.sum(F.when(F.col("is_fraud"), money())), _zero()).cast("double").alias("fraud_amount"))
 
 
 def fraud_only_customers(log: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def fraud_summary_daily(log: DataFrame) -> DataFrame:
            .groupBy("day", "transaction_type").agg(
                F.count(F.lit(1)).alias("n_valid"),
                F.count(F.when(F.col("is_fraud"), 1)).alias("n_fraud"),
-               F.coalesce(F.sum(F.when(F.col("is_fraud"), money())), _ZERO).cast("double").alias("fraud_amount")))
+               F.coalesce(F.sum(F.when(F.col("is_fraud"), money())), _zero()).cast("double").alias("fraud_amount")))
     return agg.withColumn("fraud_share", F.col("n_fraud") / F.col("n_valid"))
 
 

@@ -22,25 +22,9 @@ from balancekeeper.sources.log import archive_by_partition, read_archive
 
 log = logging.getLogger(__name__)
 
-# Reference SQL (DuckDB) for the balance of every customer over the view
-# ``txn_log``: counted records once per position, summed exactly in decimal.
-BALANCES_SQL = """
-WITH once AS (
-  SELECT DISTINCT ON (part, seq) part, seq, transaction_type, customer_id, amount, is_fraud, transaction_time
-  FROM txn_log
-), counted AS (
-  SELECT customer_id,
-         CASE WHEN transaction_type = 'WITHDRAW' THEN -CAST(amount AS DECIMAL(18,2))
-              ELSE CAST(amount AS DECIMAL(18,2)) END AS signed
-  FROM once
-  WHERE transaction_type IN ('OPENING', 'WITHDRAW', 'DEPOSIT')
-    AND customer_id IS NOT NULL AND amount IS NOT NULL AND is_fraud IS NOT NULL
-    AND transaction_time IS NOT NULL AND NOT is_fraud
-    AND isfinite(amount) AND abs(amount) < 1e16
-    AND CAST(CAST(amount AS DECIMAL(18,2)) AS DOUBLE) = amount
-)
-SELECT customer_id, CAST(SUM(signed) AS DOUBLE) AS amount FROM counted GROUP BY customer_id
-"""
+def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's balance from the whole log, computed without side effects."""
+    return balances(txn_log(spark, data_dir))
 
 
 def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,3 +218,21 @@ def apply_transactions_to_table(spark: SparkSession, data_dir: str, batch_id: in
     apply_batch(spark, target, prior, src, batch_id)
     from balancekeeper.sources.tables import current_version
     return current_version(spark, target)
+
+
+def fraud_flag_model(spark: SparkSession, data_dir: str, split: str = "2026-03-01 00:00:00") -> DataFrame:
+    """Train on records logged before ``split``, score those on or after it.
+
+    The feature table is written once and reread, which cuts its lineage for
+    both training passes and scoring. The trained model and the scores are
+    saved under the job's folder.
+    """
+    from balancekeeper.operators import fraud_model as fm
+    out = job_dir(spark, "fraud_model")
+    fm.features(txn_log(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/features")
+    feats = spark.read.parquet(f"{out}/features")
+    before, after = fm.split_at(feats, split)
+    model = fm.train(before)
+    model.write().overwrite().save(f"{out}/model")
+    fm.score(model, after).write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")

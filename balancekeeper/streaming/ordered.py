@@ -33,7 +33,7 @@ def _cents_rows(stream: DataFrame) -> DataFrame:
 def _walk(key, pdfs, state, alerts_only: bool):
     balance = int(state.get[0]) if state.exists else 0
     pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(["log_time", "part", "seq"], kind="mergesort")
+    pdf = pdf.sort_values(["log_time", "part", "seq"], kind="mergesort").reset_index(drop=True)
     before = []
     after = []
     for c in pdf["cents"].tolist():
@@ -81,7 +81,8 @@ def overdraft_alerts(stream: DataFrame) -> DataFrame:
 def _repair_fn(now_us: int):
     def repair(key, pdfs, state):
         last = int(state.get[0]) if state.exists and state.get[0] is not None else None
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="mergesort")
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(
+            "seq", kind="mergesort").reset_index(drop=True)
         out = []
         for t in pdf["_valid_us"].tolist():
             if t is not None and not pd.isna(t):
