@@ -304,6 +304,20 @@ FROM (SELECT part, seq, customer_id, signed,
 WHERE bal < 0 AND bal - signed >= 0
 """
 
+HOURLY_LEDGER_FLOWS_SQL = _RECORDS + """
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', log_time))) AS hour_start,
+       COUNT(*) AS n_valid, COUNT(*) FILTER (WHERE is_fraud) AS n_fraud,
+       CAST(COALESCE(SUM(CAST(amount AS DECIMAL(18,2))) FILTER (
+            WHERE NOT is_fraud AND transaction_type IN ('OPENING', 'DEPOSIT')), 0) AS DOUBLE) AS inflow,
+       CAST(COALESCE(SUM(CAST(amount AS DECIMAL(18,2))) FILTER (
+            WHERE NOT is_fraud AND transaction_type = 'WITHDRAW'), 0) AS DOUBLE) AS outflow,
+       CAST(COALESCE(SUM(CAST(amount AS DECIMAL(18,2))) FILTER (
+            WHERE NOT is_fraud AND transaction_type IN ('OPENING', 'DEPOSIT')), 0)
+            - COALESCE(SUM(CAST(amount AS DECIMAL(18,2))) FILTER (
+            WHERE NOT is_fraud AND transaction_type = 'WITHDRAW'), 0) AS DOUBLE) AS net
+FROM valid GROUP BY 1
+"""
+
 # Job name -> the SQL that states its result.
 BY_QUERY = {
     "backfill_balances": ACCOUNT_BALANCES_SQL,
@@ -343,4 +357,5 @@ BY_QUERY = {
     "end_to_end_ledger": END_TO_END_LEDGER_SQL,
     "log_to_serving_table": LOG_TO_SERVING_TABLE_SQL,
     "overdraft_alerts_stream": OVERDRAFT_ALERTS_SQL,
+    "hourly_ledger_flows": HOURLY_LEDGER_FLOWS_SQL,
 }
