@@ -6,8 +6,10 @@ An amount is *money* when it is finite, below 1e16 in absolute value and has at
 most two decimals in its shortest round-trip form. Money is summed exactly as
 ``DECIMAL(18,2)`` and only turned back into the nearest double at the end.
 
-All helpers return Column expressions that are null-safe: a null input gives
-``False`` for predicates, never null, so filters and branches cannot lose rows.
+Predicates are plain conjunctions (``IN``, ``IS NOT NULL``, ``= false``) so that
+Catalyst pushes them into the Parquet scan; a null field makes them null, which
+a filter drops like false. Wrap them in ``F.coalesce(p, F.lit(False))`` before
+negating or using them as values.
 """
 
 from pyspark.sql import Column
@@ -25,7 +27,7 @@ def is_well_formed(prefix: str = "") -> Column:
     cond = F.col(prefix + "transaction_type").isin(*TRANSACTION_TYPES)
     for name in PAYLOAD[1:]:
         cond = cond & F.col(prefix + name).isNotNull()
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def is_money(amount="amount") -> Column:
@@ -48,7 +50,7 @@ def is_valid(prefix: str = "") -> Column:
 
 def is_counted(prefix: str = "") -> Column:
     """Valid and not flagged as fraud: the record counts towards a balance."""
-    return is_valid(prefix) & F.coalesce(~F.col(prefix + "is_fraud"), F.lit(False))
+    return is_valid(prefix) & (F.col(prefix + "is_fraud") == F.lit(False))
 
 
 def invalid_reason() -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from balancekeeper.functions import is_counted, is_valid, is_well_formed, signed_money
 
@@ -18,10 +19,24 @@ POSITION = ["part", "seq"]
 def one_per_position(df: DataFrame, position=POSITION) -> DataFrame:
     """Keep one row per log position (part, seq).
 
-    A hash exchange on the position spreads any customer's rows evenly, so a
-    hot customer cannot overload a task here.
+    Copies of a record are equal in every column, so grouping by all columns
+    keeps exactly one row per position. Floating-point columns are carried
+    with ``first()`` instead of being grouping keys, because grouping would
+    fold -0.0 into 0.0; values stay bit for bit. This plans as a hash
+    aggregate (partial before the exchange, final after it), where ``first()``
+    of string columns would need a sort. The exchange hashes the whole row,
+    position included, so a hot customer's rows spread evenly over the tasks.
     """
-    return df.dropDuplicates(list(position))
+    missing = [c for c in position if c not in df.columns]
+    if missing:
+        raise ValueError(f"rows lack position columns {missing}")
+    floats = [f.name for f in df.schema.fields
+              if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
+    if not floats:
+        return df.distinct()
+    keys = [c for c in df.columns if c not in floats]
+    once = df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floats])
+    return once.select(*df.columns)
 
 
 def well_formed_records(df: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     src = txn_log(spark, data_dir)
     obs = Observation("backfill")
     observed = src.observe(obs, F.count(F.lit(1)).alias("rows"),
-                           F.count(F.when(~is_valid(), 1)).alias("rejected"))
+                           F.count(F.when(~F.coalesce(is_valid(), F.lit(False)), 1)).alias("rejected"))
     out = job_dir(spark, "balances")
     balances(observed).write.mode("overwrite").parquet(f"{out}/table")
     metrics = obs.get
