@@ -1,8 +1,9 @@
 """Framed binary messages: decode by writer schema, encode with the current one.
 
 A message value is a zero byte, the writer-schema ID (4 bytes, big-endian) and
-the record body. Header checks run as Spark expressions; only the body goes
-through an Arrow-batched UDF that calls the small per-row codec. Writer schemas
+the record body. Header checks run as Spark expressions; bodies are decoded
+column-wise from the Arrow buffers of each batch (``mapInArrow``), with no
+Python object per message; encoding writes whole batches the same way. Writer schemas
 come from a registry table (schema_id, subject, version, schema_text); a topic's
 schemas are those of subject ``<topic>-value``. Fields a writer schema lacks take
 the default of the subject's latest (reader) schema.
@@ -10,13 +11,15 @@ the default of the subject's latest (reader) schema.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from balancekeeper.functions.record_codec import (
-    BodyError, decode_body, encode_body, frame, parse_record_schema)
+from balancekeeper.functions.record_arrow import decode_column, encode_column
+from balancekeeper.functions.record_codec import parse_record_schema
 
 # The registry is configuration; it is shipped to tasks only below this size.
 MAX_REGISTRY_ROWS = 10_000
@@ -74,39 +77,23 @@ def schema_id(value: str = "value") -> Column:
     return F.conv(F.hex(F.substring(F.col(value), 2, 4)), 16, 10).cast("long")
 
 
-def _decoder(codecs):
-    def decode(values: pd.Series, ids: pd.Series) -> pd.DataFrame:
-        cols = {name: [] for name in _FIELDS}
-        oks = []
-        for v, sid in zip(values, ids):
-            rec = None
-            if v is not None and sid is not None and not pd.isna(sid) and int(sid) in codecs:
-                writer, reader = codecs[int(sid)]
-                try:
-                    got = decode_body(v, 5, writer)
-                    rec = {}
-                    for f in reader:
-                        if f.name in got:
-                            rec[f.name] = got[f.name]
-                        elif f.has_default:
-                            rec[f.name] = f.default
-                        else:
-                            raise BodyError(f"no value or default for {f.name}")
-                except BodyError:
-                    rec = None
-            oks.append(rec is not None)
-            for name in _FIELDS:
-                val = None if rec is None else rec.get(name)
-                if name == "amount" and val is not None:
-                    val = float(val)
-                cols[name].append(val)
-        out = pd.DataFrame(cols)
-        out["amount"] = out["amount"].astype("float64")
-        out["transaction_time"] = pd.array(cols["transaction_time"], dtype="Int64")
-        out["is_fraud"] = pd.array(cols["is_fraud"], dtype="boolean")
-        out["ok"] = oks
-        return out
-    return F.pandas_udf(decode, DECODED)
+_ARROW_FIELDS = [("transaction_type", pa.string()), ("customer_id", pa.string()),
+                 ("amount", pa.float64()), ("is_fraud", pa.bool_()), ("transaction_time", pa.int64())]
+
+
+def _arrow_decoder(codecs):
+    """A ``mapInArrow`` function: append decoded fields and ``_ok`` to each batch."""
+    def decode(batches):
+        for batch in batches:
+            sid = batch.column("_sid").to_numpy(zero_copy_only=False)
+            header = batch.column("_header")
+            ids = np.where(pd.isna(sid), -1, np.nan_to_num(sid, nan=-1)).astype(np.int64)
+            ids[~np.asarray(header.is_null().to_numpy(zero_copy_only=False), dtype=bool)] = -1
+            cols, ok = decode_column(batch.column("value"), ids, codecs, _ARROW_FIELDS)
+            arrays = list(batch.columns) + [cols[n] for n, _ in _ARROW_FIELDS] + [pa.array(ok)]
+            names = list(batch.schema.names) + [n for n, _ in _ARROW_FIELDS] + ["_ok"]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+    return decode
 
 
 def decode_messages(messages: DataFrame, registry: Registry, subject: Column | None = None) -> DataFrame:
@@ -125,11 +112,12 @@ def decode_messages(messages: DataFrame, registry: Registry, subject: Column | N
               .when(~F.coalesce(F.array_contains(registry.known_ids(subj), sid.cast("int")), F.lit(False)),
                     F.lit("unknown_schema")))
     staged = messages.withColumn("_sid", sid).withColumn("_header", header)
-    body_input = F.when(F.col("_header").isNull(), F.col("value"))
-    decoded = staged.withColumn("_rec", _decoder(registry.codecs)(body_input, F.col("_sid")))
-    reason = F.coalesce(F.col("_header"), F.when(~F.col("_rec.ok"), F.lit("bad_body")))
+    out_schema = T.StructType(list(staged.schema.fields) + list(DECODED.fields[:-1])
+                              + [T.StructField("_ok", T.BooleanType())])
+    decoded = staged.mapInArrow(_arrow_decoder(registry.codecs), out_schema)
+    reason = F.coalesce(F.col("_header"), F.when(~F.col("_ok"), F.lit("bad_body")))
     return (decoded.withColumn("reason", reason)
-            .select(*messages.columns, "reason", *[F.col(f"_rec.{n}").alias(n) for n in _FIELDS]))
+            .select(*messages.columns, "reason", *_FIELDS))
 
 
 def decode_transactions(messages: DataFrame, registry: Registry) -> tuple[DataFrame, DataFrame]:
@@ -154,16 +142,17 @@ def decode_balances(messages: DataFrame, registry: Registry) -> DataFrame:
         "partition", "offset", "timestamp", "key", "customer_id", "amount")
 
 
-def _encoder(schema_id_value: int, fields):
-    def encode(tt: pd.Series, cid: pd.Series, amt: pd.Series, fraud: pd.Series,
-               ms: pd.Series) -> pd.Series:
-        out = []
-        for t, c, a, f, m in zip(tt, cid, amt, fraud, ms):
-            rec = {"transaction_type": t, "customer_id": c, "amount": float(a),
-                   "is_fraud": bool(f), "transaction_time": int(m)}
-            out.append(frame(schema_id_value, encode_body(rec, fields)))
-        return pd.Series(out, dtype=object)
-    return F.pandas_udf(encode, T.BinaryType())
+def _arrow_encoder(schema_id_value: int, fields):
+    """A ``mapInArrow`` function: append the framed ``value`` to each batch."""
+    def encode(batches):
+        for batch in batches:
+            cols = {f.name: batch.column(f.name) for f in fields if f.name != "transaction_time"}
+            cols["transaction_time"] = batch.column("_ms")
+            value = encode_column(cols, fields, schema_id_value).cast(pa.binary())
+            keep = [n for n in batch.schema.names if n != "_ms"]
+            yield pa.RecordBatch.from_arrays([batch.column(n) for n in keep] + [value],
+                                             names=keep + ["value"])
+    return encode
 
 
 def encode_transactions(df: DataFrame, registry: Registry, subject: str) -> DataFrame:
@@ -173,6 +162,6 @@ def encode_transactions(df: DataFrame, registry: Registry, subject: str) -> Data
     """
     sid = registry.latest_id(subject)
     writer, _ = registry.codecs[sid]
-    enc = _encoder(sid, writer)
-    return df.withColumn("value", enc(F.col("transaction_type"), F.col("customer_id"), F.col("amount"),
-                                      F.col("is_fraud"), F.unix_millis(F.col("transaction_time"))))
+    staged = df.withColumn("_ms", F.unix_millis(F.col("transaction_time")))
+    out_schema = T.StructType([f for f in df.schema.fields] + [T.StructField("value", T.BinaryType())])
+    return staged.mapInArrow(_arrow_encoder(sid, writer), out_schema)
