@@ -9,6 +9,7 @@ group size even for a hot customer.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,28 +31,48 @@ def _cents_rows(stream: DataFrame) -> DataFrame:
             .dropDuplicates(["part", "seq"]))
 
 
+# Below this many cents (2**53) an int64 cumulative sum cannot overflow and
+# int -> double is exact, so numpy gives exactly the integer results.
+_EXACT_CENTS = 2 ** 53
+
+
+def _balances_after(start: int, cents: np.ndarray):
+    """Balances (integer cents) after each record, starting from ``start``."""
+    bound = abs(start) + int(np.abs(cents).sum()) if len(cents) else abs(start)
+    if bound < _EXACT_CENTS:
+        after = start + np.cumsum(cents, dtype=np.int64)
+        return after, after.astype(np.float64) / 100.0, int(after[-1]) if len(after) else start
+    after, acc = [], start
+    for c in cents.tolist():
+        acc += int(c)
+        after.append(acc)
+    return np.array(after, dtype=object), np.array([a / 100 for a in after]), acc
+
+
+def _cents_to_double(cents: np.ndarray) -> np.ndarray:
+    """Nearest doubles of cents / 100, exact for any int64."""
+    if len(cents) == 0 or int(np.abs(cents).max()) < _EXACT_CENTS:
+        return cents.astype(np.float64) / 100.0
+    return np.array([int(c) / 100 for c in cents.tolist()])
+
+
 def _walk(key, pdfs, state, alerts_only: bool):
     balance = int(state.get[0]) if state.exists else 0
     pdf = pd.concat(list(pdfs), ignore_index=True)
     pdf = pdf.sort_values(["log_time", "part", "seq"], kind="mergesort").reset_index(drop=True)
-    before = []
-    after = []
-    for c in pdf["cents"].tolist():
-        before.append(balance)
-        balance += int(c)
-        after.append(balance)
-    state.update((str(balance),))
-    pdf = pdf.assign(_before=before, _after=after)
+    cents = pdf["cents"].to_numpy(dtype=np.int64)
+    after, after_float, balance_end = _balances_after(balance, cents)
+    state.update((str(balance_end),))
     if alerts_only:
-        hit = pdf[(pdf["_before"] >= 0) & (pdf["_after"] < 0)]
-        yield pd.DataFrame({"part": hit["part"], "seq": hit["seq"], "customer_id": hit["customer_id"],
-                            "balance": [a / 100 for a in hit["_after"]]})
+        before = np.concatenate([np.array([balance], dtype=after.dtype), after[:-1]]) if len(after) else after
+        hit = (before >= 0) & (after < 0)
+        yield pd.DataFrame({"part": pdf["part"][hit], "seq": pdf["seq"][hit],
+                            "customer_id": pdf["customer_id"][hit], "balance": after_float[hit]})
     else:
         yield pd.DataFrame({
             "part": pdf["part"], "seq": pdf["seq"], "customer_id": pdf["customer_id"],
-            "log_time": pdf["log_time"],
-            "signed_amount": [c / 100 for c in pdf["cents"].tolist()],
-            "balance": [a / 100 for a in after]})
+            "log_time": pdf["log_time"], "signed_amount": _cents_to_double(cents),
+            "balance": after_float})
 
 
 def _running_fn(key, pdfs, state):
