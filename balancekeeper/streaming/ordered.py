@@ -26,7 +26,7 @@ REPAIR_SCHEMA = "part int, seq long, transaction_time timestamp, event_time time
 def _cents_rows(stream: DataFrame) -> DataFrame:
     """Counted records with their signed amount as exact integer cents."""
     return (stream.filter(is_counted())
-            .select("part", "seq", "customer_id", "log_time",
+            .select("part", "seq", "customer_id", F.unix_micros("log_time").alias("log_us"),
                     (signed_money() * 100).cast("long").alias("cents"))
             .dropDuplicates(["part", "seq"]))
 
@@ -58,21 +58,24 @@ def _cents_to_double(cents: np.ndarray) -> np.ndarray:
 
 def _walk(key, pdfs, state, alerts_only: bool):
     balance = int(state.get[0]) if state.exists else 0
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(["log_time", "part", "seq"], kind="mergesort").reset_index(drop=True)
-    cents = pdf["cents"].to_numpy(dtype=np.int64)
+    frames = list(pdfs)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.lexsort((pdf["seq"].to_numpy(), pdf["part"].to_numpy(), pdf["log_us"].to_numpy()))
+    cents = pdf["cents"].to_numpy(dtype=np.int64)[order]
     after, after_float, balance_end = _balances_after(balance, cents)
     state.update((str(balance_end),))
+    part = pdf["part"].to_numpy()[order]
+    seq = pdf["seq"].to_numpy()[order]
     if alerts_only:
-        before = np.concatenate([np.array([balance], dtype=after.dtype), after[:-1]]) if len(after) else after
+        before = np.concatenate([np.array([balance], dtype=after.dtype), after[:-1]])
         hit = (before >= 0) & (after < 0)
-        yield pd.DataFrame({"part": pdf["part"][hit], "seq": pdf["seq"][hit],
-                            "customer_id": pdf["customer_id"][hit], "balance": after_float[hit]})
+        yield pd.DataFrame({"part": part[hit], "seq": seq[hit], "customer_id": key[0],
+                            "balance": after_float[hit]})
     else:
         yield pd.DataFrame({
-            "part": pdf["part"], "seq": pdf["seq"], "customer_id": pdf["customer_id"],
-            "log_time": pdf["log_time"], "signed_amount": _cents_to_double(cents),
-            "balance": after_float})
+            "part": part, "seq": seq, "customer_id": key[0],
+            "log_time": pd.to_datetime(pdf["log_us"].to_numpy()[order], unit="us", utc=True),
+            "signed_amount": _cents_to_double(cents), "balance": after_float})
 
 
 def _running_fn(key, pdfs, state):
