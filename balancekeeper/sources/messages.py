@@ -143,11 +143,14 @@ def decode_balances(messages: DataFrame, registry: Registry) -> DataFrame:
 
 
 def _arrow_encoder(schema_id_value: int, fields):
-    """A ``mapInArrow`` function: append the framed ``value`` to each batch."""
+    """A ``mapInArrow`` function: append the framed ``value`` to each batch.
+
+    Time fields arrive as epoch milliseconds in ``_ms``.
+    """
     def encode(batches):
         for batch in batches:
-            cols = {f.name: batch.column(f.name) for f in fields if f.name != "transaction_time"}
-            cols["transaction_time"] = batch.column("_ms")
+            cols = {f.name: batch.column("_ms" if f.name == "transaction_time" else f.name)
+                    for f in fields}
             value = encode_column(cols, fields, schema_id_value).cast(pa.binary())
             keep = [n for n in batch.schema.names if n != "_ms"]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in keep] + [value],
@@ -165,3 +168,16 @@ def encode_transactions(df: DataFrame, registry: Registry, subject: str) -> Data
     staged = df.withColumn("_ms", F.unix_millis(F.col("transaction_time")))
     out_schema = T.StructType([f for f in df.schema.fields] + [T.StructField("value", T.BinaryType())])
     return staged.mapInArrow(_arrow_encoder(sid, writer), out_schema)
+
+
+def encode_balances(df: DataFrame, registry: Registry, subject: str) -> DataFrame:
+    """Balance updates as changelog messages: the customer's UTF-8 bytes as key and the
+    balance record (customer_id, amount) framed with the subject's latest schema."""
+    sid = registry.latest_id(subject)
+    writer, _ = registry.codecs[sid]
+    staged = df.select("customer_id", "amount", F.lit(0).cast("long").alias("_ms"))
+    out_schema = T.StructType([f for f in df.select("customer_id", "amount").schema.fields]
+                              + [T.StructField("value", T.BinaryType())])
+    framed = staged.mapInArrow(_arrow_encoder(sid, writer), out_schema)
+    return framed.select(F.encode(F.col("customer_id"), "UTF-8").alias("key"), "value",
+                         "customer_id", "amount")
