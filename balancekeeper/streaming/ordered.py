@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from balancekeeper.functions import is_counted, is_valid_time, signed_money
+from balancekeeper.streaming.balances import once_per_position
 
 RUNNING_SCHEMA = ("part int, seq long, customer_id string, log_time timestamp, "
                   "signed_amount double, balance double")
@@ -23,12 +24,13 @@ ALERT_SCHEMA = "part int, seq long, customer_id string, balance double"
 REPAIR_SCHEMA = "part int, seq long, transaction_time timestamp, event_time timestamp"
 
 
-def _cents_rows(stream: DataFrame) -> DataFrame:
+def _cents_rows(stream: DataFrame, dedup_within: str | None = None) -> DataFrame:
     """Counted records with their signed amount as exact integer cents."""
-    return (stream.filter(is_counted())
-            .select("part", "seq", "customer_id", F.unix_micros("log_time").alias("log_us"),
-                    (signed_money() * 100).cast("long").alias("cents"))
-            .dropDuplicates(["part", "seq"]))
+    rows = (stream.filter(is_counted())
+            .select("part", "seq", "customer_id", "log_time",
+                    (signed_money() * 100).cast("long").alias("cents")))
+    return (once_per_position(rows, dedup_within)
+            .select("part", "seq", "customer_id", F.unix_micros("log_time").alias("log_us"), "cents"))
 
 
 # Below this many cents (2**53) an int64 cumulative sum cannot overflow and
@@ -86,19 +88,19 @@ def _alerts_fn(key, pdfs, state):
     yield from _walk(key, pdfs, state, alerts_only=True)
 
 
-def running_balances_stream(stream: DataFrame) -> DataFrame:
+def running_balances_stream(stream: DataFrame, dedup_within: str | None = None) -> DataFrame:
     """Balance after every counted record, with each customer's balance as state.
 
     Integer cents keep the arithmetic exact; ``c / 100`` on Python integers
     rounds to the nearest double.
     """
-    return _cents_rows(stream).groupBy("customer_id").applyInPandasWithState(
+    return _cents_rows(stream, dedup_within).groupBy("customer_id").applyInPandasWithState(
         _running_fn, RUNNING_SCHEMA, "balance string", "append", GroupStateTimeout.NoTimeout)
 
 
-def overdraft_alerts(stream: DataFrame) -> DataFrame:
+def overdraft_alerts(stream: DataFrame, dedup_within: str | None = None) -> DataFrame:
     """One alert per counted record that takes a balance from >= 0 to < 0."""
-    return _cents_rows(stream).groupBy("customer_id").applyInPandasWithState(
+    return _cents_rows(stream, dedup_within).groupBy("customer_id").applyInPandasWithState(
         _alerts_fn, ALERT_SCHEMA, "balance string", "append", GroupStateTimeout.NoTimeout)
 
 
