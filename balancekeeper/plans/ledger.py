@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from balancekeeper.functions import audit_line, is_counted, is_valid, is_well_formed
+from balancekeeper.functions import audit_line, is_valid, is_well_formed
 from balancekeeper.operators import audits, fraud, statements, stats
 from balancekeeper.operators.balances import balances
 from balancekeeper.operators.conform import branch, conform

@@ -2,7 +2,6 @@
 
 import bisect
 
-import duckdb
 import pytest
 
 from balancekeeper.plans import ledger
