@@ -18,6 +18,8 @@ from balancekeeper.operators.running import overdraft_episodes as _overdraft_epi
 from balancekeeper.operators.running import running_balances as _running_balances
 from balancekeeper.plans.common import read_table, txn_log
 from balancekeeper.runtime import job_dir
+from balancekeeper.sources.files import write_once
+from balancekeeper.sources.tables import apply_batch, current_version, next_version
 from balancekeeper.sources.log import archive_by_partition, read_archive
 
 log = logging.getLogger(__name__)
@@ -28,7 +30,10 @@ def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute all balances from the whole log and overwrite the balance table.
+    """Recompute all balances from the whole log as a new version of the balance table.
+
+    Readers take the greatest complete version, so the new table replaces the
+    previous one without deleting it.
 
     The number of rejected rows (rows that are not valid transactions, as read)
     is observed during the same pass and written beside the table.
@@ -38,12 +43,12 @@ def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = src.observe(obs, F.count(F.lit(1)).alias("rows"),
                            F.count(F.when(~F.coalesce(is_valid(), F.lit(False)), 1)).alias("rejected"))
     out = job_dir(spark, "balances")
-    balances(observed).write.mode("overwrite").parquet(f"{out}/table")
+    write_once(spark, balances(observed).write, next_version(spark, f"{out}/table"))
     metrics = obs.get
     log.info("backfill_balances: %s", metrics)
     spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1) \
-        .write.mode("overwrite").text(f"{out}/metrics")
-    return spark.read.parquet(f"{out}/table")
+        .write.text(f"{out}/metrics")
+    return current_version(spark, f"{out}/table")
 
 
 def balance_as_of(spark, data_dir, as_of: str = "2026-02-15 00:00:00"):
@@ -160,7 +165,7 @@ def audit_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = one_per_position(src.filter(is_well_formed() & ~F.col("is_fraud")))
     lines = recs.select("part", "seq", audit_line().alias("line"))
     out = job_dir(spark, "audit_json")
-    lines.write.mode("overwrite").option("compression", "gzip").json(out)
+    lines.write.option("compression", "gzip").json(out)
     return spark.read.schema("part int, seq long, line string").json(out)
 
 
@@ -168,8 +173,8 @@ def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataF
     """Write conformed and quarantined records as two tables; return the quarantine."""
     valid, quarantine = conform(txn_log(spark, data_dir))
     out = job_dir(spark, "conform")
-    valid.write.mode("overwrite").parquet(f"{out}/conformed")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    valid.write.parquet(f"{out}/conformed")
+    quarantine.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine").select("part", "seq", "reason")
 
 
@@ -178,7 +183,7 @@ def split_fraud_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = one_per_position(txn_log(spark, data_dir).filter(is_well_formed()))
     labelled = branch(recs, F.col("is_fraud"), ~F.col("is_fraud"))
     out = job_dir(spark, "branches")
-    labelled.write.mode("overwrite").partitionBy("branch").parquet(out)
+    labelled.write.partitionBy("branch").parquet(out)
     return spark.read.parquet(out).select("part", "seq", F.col("branch").cast("int"))
 
 
@@ -207,16 +212,15 @@ def apply_transactions_to_table(spark: SparkSession, data_dir: str, batch_id: in
     """Merge the log's net clean amounts into the stored balance table.
 
     The merged table is written as version ``v=<batch_id>`` of the table
-    folder; applying a batch whose version exists already is a no-op, so a
-    rerun never adds the same batch twice.
+    folder, in place of the previous version for readers; applying a batch
+    whose version exists already is a no-op, so a rerun never adds the same
+    batch twice.
     """
-    from balancekeeper.sources.tables import apply_batch
     prior = read_table(spark, data_dir, "serving_balances")
     target = job_dir(spark, "balance_table")
     src = txn_log(spark, data_dir)
     apply_batch(spark, target, prior, src, batch_id)
     apply_batch(spark, target, prior, src, batch_id)
-    from balancekeeper.sources.tables import current_version
     return current_version(spark, target)
 
 
@@ -229,10 +233,10 @@ def fraud_flag_model(spark: SparkSession, data_dir: str, split: str = "2026-03-0
     """
     from balancekeeper.operators import fraud_model as fm
     out = job_dir(spark, "fraud_model")
-    fm.features(txn_log(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/features")
+    fm.features(txn_log(spark, data_dir)).write.parquet(f"{out}/features")
     feats = spark.read.parquet(f"{out}/features")
     before, after = fm.split_at(feats, split)
     model = fm.train(before)
-    model.write().overwrite().save(f"{out}/model")
-    fm.score(model, after).write.mode("overwrite").parquet(f"{out}/scores")
+    model.write().save(f"{out}/model")
+    fm.score(model, after).write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
