@@ -90,4 +90,4 @@ def signed_money(transaction_type="transaction_type", amount="amount") -> Column
 def is_valid_time(ts="transaction_time") -> Column:
     """A transaction time is valid when present and not before the Unix epoch."""
     t = _c(ts)
-    return F.coalesce(t >= F.lit("1970-01-01 00:00:00").cast("timestamp"), F.lit(False))
+    return F.coalesce(t >= F.lit("1970-01-01 00:00:00+00:00").cast("timestamp"), F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancekeeper.functions import is_valid_time, to_millis
+from balancekeeper.functions.time import utc_date, utc_instant
 from balancekeeper.operators.records import one_per_position
 
 # Offsets per range of a log partition; each range is one window partition.
@@ -47,7 +48,7 @@ def late_arrivals(log: DataFrame, max_lag: str = "24 hours") -> DataFrame:
     recs = one_per_position(log.select("part", "seq", "log_time", "transaction_time"))
     lag = to_millis("log_time") - to_millis("transaction_time")
     late = is_valid_time() & (F.col("transaction_time") < F.col("log_time") - F.expr(f"INTERVAL {max_lag}"))
-    return (recs.withColumn("day", F.to_date("log_time"))
+    return (recs.withColumn("day", utc_date("log_time"))
             .groupBy("day").agg(
                 F.count(F.lit(1)).alias("n_records"),
                 F.count(F.when(late, 1)).alias("n_late"),
@@ -112,5 +113,5 @@ def repair_event_time(log: DataFrame, now: str = "2026-04-01 00:00:00",
         F.max_by("_t", F.when(F.col("_t").isNotNull(), F.col("seq"))).alias("_range_last"))
     carry = _carry_before(summary, "_range_last", "last")
     joined = within.join(carry, ["part", "_range"])
-    event = F.coalesce(F.col("_t"), F.col("_prior"), F.col("_carry"), F.lit(now).cast("timestamp"))
+    event = F.coalesce(F.col("_t"), F.col("_prior"), F.col("_carry"), utc_instant(now))
     return joined.select("part", "seq", "transaction_time", event.alias("event_time"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancekeeper.functions import money, refused_amount_reason
+from balancekeeper.functions.time import utc_date
 from balancekeeper.operators.records import one_per_position, valid_records, well_formed_records
 
 def _zero():
@@ -35,7 +36,7 @@ def fraud_only_customers(log: DataFrame) -> DataFrame:
 def fraud_summary_daily(log: DataFrame) -> DataFrame:
     """Per UTC log day and type: valid and fraud counts, fraud amount and share."""
     recs = _valid_once(log, "transaction_type", "is_fraud", "amount", "log_time")
-    agg = (recs.withColumn("day", F.to_date("log_time"))
+    agg = (recs.withColumn("day", utc_date("log_time"))
            .groupBy("day", "transaction_type").agg(
                F.count(F.lit(1)).alias("n_valid"),
                F.count(F.when(F.col("is_fraud"), 1)).alias("n_fraud"),

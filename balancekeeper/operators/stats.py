@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancekeeper.functions import is_valid_time, to_millis
+from balancekeeper.functions.time import utc_date
 from balancekeeper.operators.balances import balances
 from balancekeeper.operators.records import one_per_position, well_formed_records
 
@@ -24,7 +25,7 @@ def event_time_lag_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame
     """
     recs = one_per_position(log.filter(is_valid_time()).select("part", "seq", "log_time", "transaction_time"))
     lag = (to_millis("log_time") - to_millis("transaction_time")).alias("lag")
-    per_day = (recs.select(F.to_date("log_time").alias("day"), lag)
+    per_day = (recs.select(utc_date("log_time").alias("day"), lag)
                .groupBy("day").agg(F.count(F.lit(1)).alias("n"),
                                    F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy).alias("p")))
     return per_day.select("day", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"),
@@ -34,7 +35,7 @@ def event_time_lag_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame
 def approx_distinct_customers_daily(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers with well-formed records per UTC log day."""
     recs = well_formed_records(log)
-    return (recs.groupBy(F.to_date("log_time").alias("day"))
+    return (recs.groupBy(utc_date("log_time").alias("day"))
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers")))
 
 

@@ -62,3 +62,19 @@ def test_job_matches_reference_sql(spark, request, name, dataset):
     actual = JOBS[name](spark, data_dir).toPandas()
     expected = duck(data_dir, BY_QUERY[name])
     assert_same(actual, expected, rel=0.0 if name in EXACT else 1e-12)
+
+
+# Jobs whose results hold UTC dates or depend on UTC instants, but no timestamp column.
+UTC_DAY_JOBS = ["fraud_summary_daily", "late_arrivals", "monthly_statements", "daily_closing_balances",
+                "ledger_total_daily", "balance_as_of"]
+
+
+@pytest.mark.parametrize("name", [n for n in UTC_DAY_JOBS if n in BY_QUERY])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        actual = JOBS[name](spark, sf001).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same(actual, duck(sf001, BY_QUERY[name]))
