@@ -21,3 +21,19 @@ Subpackages:
 """
 
 __all__ = ["functions", "sources", "operators", "streaming", "plans"]
+
+
+def _ship_functions_by_value() -> None:
+    """Serialize this package's functions by value into Spark's Python tasks.
+
+    Arrow and pandas UDFs defined here then run on executors that do not have
+    the package installed or on their path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

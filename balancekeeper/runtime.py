@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,30 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a ledger table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new streaming query: two per core, at most the
+    session's shuffle partitions. The first start fixes the number in the
+    checkpoint; later restarts keep it."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A query copies the session's settings when it starts, so the session's own
+    value is restored right after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(partitions or default_state_partitions(spark)))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
