@@ -69,7 +69,7 @@ class Registry:
             pairs += [F.lit(s), F.array(*[F.lit(i) for i in ids])]
         if not pairs:
             return F.array().cast("array<int>")
-        return F.element_at(F.create_map(*pairs), subject_col)
+        return F.try_element_at(F.create_map(*pairs), subject_col)
 
 
 def schema_id(value: str = "value") -> Column:
