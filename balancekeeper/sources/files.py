@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (not a folder) on its file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a completely written batch."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
