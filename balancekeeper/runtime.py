@@ -38,14 +38,6 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{base}{sep}{name}-{uuid.uuid4().hex[:12]}"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, off the JVM heap; state here never expires."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Path of a ledger table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -60,19 +52,25 @@ def default_state_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def stream_partitions(spark: SparkSession, partitions: int | None = None):
-    """Start streaming queries inside this block with ``partitions`` state partitions.
+def stream_settings(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries inside this block with RocksDB state and
+    ``partitions`` state partitions.
 
-    A query copies the session's settings when it starts, so the session's own
-    value is restored right after.
+    A query copies the session's settings when it starts and its checkpoint
+    records them, so the session's own values are restored right after.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(partitions or default_state_partitions(spark)))
+    wanted = {
+        "spark.sql.shuffle.partitions": str(partitions or default_state_partitions(spark)),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    }
+    previous = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
