@@ -1,8 +1,8 @@
 """Shared fixtures: one local Spark session and the test table folders.
 
 ``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and
-``sf0.1``; the folder of odd rows (nulls, repeats, repeated keys) sits beside
-them as ``odd``.
+``sf0.1`` and ``odd``, a small copy of the tables with nulls, repeated rows and
+repeated keys.
 """
 
 import os
@@ -43,5 +43,4 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
