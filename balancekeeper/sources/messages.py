@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 from balancekeeper.functions.record_arrow import decode_column, encode_column
 from balancekeeper.functions.record_codec import parse_record_schema
 
+# Largest epoch milliseconds that fit a timestamp (microseconds in a long).
+_MAX_TIMESTAMP_MILLIS = (2 ** 63 - 1) // 1000
+
 # The registry is configuration; it is shipped to tasks only below this size.
 MAX_REGISTRY_ROWS = 10_000
 
@@ -127,10 +130,13 @@ def decode_transactions(messages: DataFrame, registry: Registry) -> tuple[DataFr
     keep partition, offset and reason.
     """
     d = decode_messages(messages, registry)
+    ms = F.col("transaction_time")
+    # Times beyond Spark's timestamp range (about 290,000 years) become null.
+    in_range = F.abs(ms) <= F.lit(_MAX_TIMESTAMP_MILLIS)
     rows = d.filter(F.col("reason").isNull()).select(
         F.col("partition").alias("part"), F.col("offset").alias("seq"),
         F.col("timestamp").alias("log_time"), "transaction_type", "customer_id", "amount",
-        "is_fraud", F.timestamp_millis("transaction_time").alias("transaction_time"))
+        "is_fraud", F.when(in_range, F.timestamp_millis(ms)).alias("transaction_time"))
     rejects = d.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
     return rows, rejects
 
