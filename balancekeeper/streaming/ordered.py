@@ -71,8 +71,9 @@ def _walk(key, pdfs, state, alerts_only: bool):
     if alerts_only:
         before = np.concatenate([np.array([balance], dtype=after.dtype), after[:-1]])
         hit = (before >= 0) & (after < 0)
-        yield pd.DataFrame({"part": part[hit], "seq": seq[hit], "customer_id": key[0],
-                            "balance": after_float[hit]})
+        if hit.any():
+            yield pd.DataFrame({"part": part[hit], "seq": seq[hit], "customer_id": key[0],
+                                "balance": after_float[hit]})
     else:
         yield pd.DataFrame({
             "part": part, "seq": seq, "customer_id": key[0],
