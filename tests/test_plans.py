@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from balancekeeper.plans import ledger
 
 
@@ -50,3 +52,14 @@ def test_heavy_hitters_total_is_a_scalar_subquery(spark, sf001):
 def test_event_time_repair_splits_log_partitions_into_ranges(spark, sf001):
     text = formatted(ledger.repair_event_time(spark, sf001))
     assert re.search(r"hashpartitioning\(part#\d+, _range#\d+", text)
+
+
+JVM_ONLY = ["monthly_statements", "running_balances", "overdraft_episodes", "daily_closing_balances",
+            "ledger_total_daily", "customer_activity", "fraud_summary_daily", "offset_gaps",
+            "out_of_order_rows", "repair_event_time", "heavy_hitter_customers", "balance_quantiles"]
+
+
+@pytest.mark.parametrize("name", JVM_ONLY)
+def test_batch_jobs_stay_in_the_jvm(spark, sf001, name):
+    text = formatted(getattr(ledger, name)(spark, sf001))
+    assert not re.search(r"Python|ArrowEval|MapInPandas|MapInArrow|FlatMapGroupsInPandas", text)
