@@ -111,3 +111,22 @@ def test_changelog_of_any_batch_split_compacts_to_the_balances(spark, items, cut
     got = _as_dict(compact)
     assert {k: v for k, v in got.items() if k in expected} == expected
     assert all(math.isfinite(v) for v in got.values())
+
+
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 20),
+                          st.sampled_from([0.0, -0.0, float("nan"), 1.5, -2.25, 1e17]),
+                          st.sampled_from(["a", "a ", None]), st.integers(1, 3)),
+                min_size=1, max_size=20))
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+def test_one_row_per_position_whatever_the_redeliveries(spark, rows):
+    from balancekeeper.operators.records import one_per_position
+    first = {}
+    for part, seq, amount, cust, _ in rows:
+        first.setdefault((part, seq), (amount, cust))
+    # Each position's row is delivered `copies` times, always with the same payload.
+    data = [(p, s, first[(p, s)][0], first[(p, s)][1]) for p, s, _, _, copies in rows for _ in range(copies)]
+    df = spark.createDataFrame(data, "part int, seq long, amount double, customer_id string")
+    got = {(r.part, r.seq): (r.amount, r.customer_id) for r in one_per_position(df).collect()}
+    assert one_per_position(df).count() == len(first) == len(got)
+    for pos, (amount, cust) in first.items():
+        assert _same(got[pos][0], amount) and got[pos][1] == cust
