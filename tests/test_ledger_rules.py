@@ -139,3 +139,27 @@ def test_repair_event_time_uses_last_valid_time_not_highest(spark):
            audits.repair_event_time(df, now="1970-01-01 00:00:09.999", seq_range=2).collect()}
     assert got == {(0, 0): ts(5000), (0, 1): ts(3000), (0, 2): ts(3000), (1, 0): ts(9999),
                    (1, 1): ts(0), (1, 2): ts(0), (1, 3): ts(0)}
+
+
+def test_configuration_tables_are_size_checked_before_embedding(spark, monkeypatch):
+    from balancekeeper.operators import postings
+    from balancekeeper.sources import messages as msg
+    schedule = spark.createDataFrame([(i, "DEPOSIT", 1.0, False) for i in range(5)],
+                                     "step int, transaction_type string, amount double, is_fraud boolean")
+    accounts = spark.createDataFrame([("a", T0)], "customer_id string, opened_at timestamp")
+    monkeypatch.setattr(postings, "MAX_SCHEDULE_STEPS", 4)
+    with pytest.raises(ValueError):
+        expand_postings(accounts, schedule)
+    registry = spark.createDataFrame([(i, "s-value", 1, "{}") for i in range(3)],
+                                     "schema_id int, subject string, version int, schema_text string")
+    monkeypatch.setattr(msg, "MAX_REGISTRY_ROWS", 2)
+    with pytest.raises(ValueError):
+        msg.Registry.load(registry)
+
+
+def test_empty_schedule_expands_to_no_rows(spark):
+    schedule = spark.createDataFrame([], "step int, transaction_type string, amount double, is_fraud boolean")
+    accounts = spark.createDataFrame([("a", T0)], "customer_id string, opened_at timestamp")
+    out = expand_postings(accounts, schedule)
+    assert out.count() == 0
+    assert out.columns == ["customer_id", "step", "transaction_type", "amount", "is_fraud", "transaction_time"]
