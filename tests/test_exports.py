@@ -40,3 +40,22 @@ def test_backfill_reports_rejected_rows(spark, odd):
     metrics = [json.loads(open(p).read()) for p in glob.glob(f"{folder}/balances-*/metrics/part-*")
                if open(p).read().strip()]
     assert metrics and all(m["rejected"] > 0 and m["rows"] > m["rejected"] for m in metrics)
+
+
+def test_versioned_table_adds_versions_and_never_reapplies_a_batch(spark, sf001):
+    import tempfile
+
+    from balancekeeper.sources.files import write_once
+    from balancekeeper.sources.tables import apply_batch, current_version, next_version
+    root = tempfile.mkdtemp(prefix="run-") + "/table"
+    first = spark.createDataFrame([("a", 1.0)], "customer_id string, amount double")
+    second = spark.createDataFrame([("a", 2.0)], "customer_id string, amount double")
+    assert write_once(spark, first.write, next_version(spark, root))
+    assert write_once(spark, second.write, next_version(spark, root))
+    assert [tuple(r) for r in current_version(spark, root).collect()] == [("a", 2.0)]
+    assert not write_once(spark, first.write, f"{root}/v=0")
+    log = spark.read.parquet(f"{sf001}/txn_log.parquet")
+    prior = spark.createDataFrame([], "customer_id string, amount double")
+    assert apply_batch(spark, root, prior, log, 5)
+    assert not apply_batch(spark, root, prior, log, 5)
+    assert current_version(spark, root).count() == current_version(spark, root).select("customer_id").distinct().count()
