@@ -1,0 +1,85 @@
+"""Remove lines that stand in an earlier place of the corpus.
+
+Every line is normalised and hashed, the digests are grouped over all documents, and each
+line's earliest occurrence stays: the one in the document with the smallest id, then the
+first in that document. All later ones are removed from their documents, whose original
+character offsets are kept.
+
+Rules: lines are compared in lower case and with single spaces. Lines with fewer than
+``least_words`` words stay, since short lines repeat by chance. A null text is empty, a null
+id ranks first. Of rows that repeat an id, the text's hash decides which comes first; rows
+that also repeat the text are one document and keep the same lines.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from balancekeeper.llm.tables import written
+
+
+def text_lines(text: str, least_words: int):
+    """(start, end, digest) of each line that counts; the end includes the line break."""
+    start = 0
+    for line in text.split("\n"):
+        end = start + len(line) + 1
+        parts = line.lower().split()
+        if len(parts) >= least_words:
+            yield start, min(end, len(text)), hashlib.blake2b(" ".join(parts).encode(), digest_size=16).digest()
+        start = end
+
+
+def _lines(least_words: int):
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                which, found = [], []
+                for i, text in enumerate(part.column("text").to_pylist()):
+                    own = list(text_lines(text or "", least_words))
+                    which += [i] * len(own)
+                    found += own
+                start, end, digest = zip(*found) if found else ((), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(pa.array(which, pa.int64())), pa.array(start, pa.int64()),
+                     pa.array(end, pa.int64()), pa.array(digest, pa.binary())], names=["id", "start", "end", "digest"])
+    return run
+
+
+def _cut(spans_name: str):
+    def run(batches):
+        for batch in batches:
+            kept = []
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column(spans_name).to_pylist()):
+                text, parts, at = text or "", [], 0
+                for span in spans or ():
+                    parts.append(text[at:span["start"]])
+                    at = span["end"]
+                kept.append("".join([*parts, text[at:]]))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(kept, pa.string()), batch.column(spans_name)],
+                                             names=["id", "text", spans_name])
+    return run
+
+
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 8) -> DataFrame:
+    """(key, text, removed): the remaining text and the removed spans of the original one."""
+    rows = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("id"),
+                       F.col(text).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    lines = written(rows.mapInArrow(_lines(least_words), f"id {kind}, start bigint, end bigint, digest binary"), "lines")
+    # Reduced in every task first, so a line in a third of all documents is no burden; the
+    # written result lets Spark split the join for such a line.
+    place = F.struct(F.col("id"), F.col("start"))
+    first = written(lines.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                    .filter("n > 1").select("digest", "first"), "first-lines")
+    removed = (lines.join(first, "digest").filter(~place.eqNullSafe(F.col("first")))
+               .groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")))
+    spans = "array<struct<start: bigint, end: bigint>>"
+    joined = rows.join(removed, "id", "left")
+    cut = joined.select("id", "text", F.coalesce("removed", F.array().cast(spans)).alias("removed")).mapInArrow(
+        _cut("removed"), f"id {kind}, text string, removed {spans}")
+    return cut.select("id.key", "text", "removed").toDF(key, text, "removed")
