@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancekeeper.llm.buffers import slices
-from balancekeeper.llm.tokens import Encoder, with_end
+from balancekeeper.llm.tokens import with_end, worker_encoder
 
 TIERS = (256, 512, 1024, 2048)
-ENCODE_BYTES = 12 << 20
+ENCODE_BYTES = 6 << 20
 
 
 def pack_tiers(lengths, tiers=TIERS) -> tuple[list, list]:
@@ -73,7 +73,7 @@ _FIELDS = [("start", "bigint"), ("length", "bigint"), ("ids_crc32", "bigint"), (
 
 def _pack(tokenizer: str, end_id: int, tiers: tuple, step_tokens: int, with_ids: bool):
     def run(batches):
-        encoder, part = Encoder(tokenizer), TaskContext.get().partitionId() << 32
+        encoder, part = worker_encoder(tokenizer), TaskContext.get().partitionId() << 32
         sequences, made, left = 0, dict.fromkeys(tiers, 0), []
 
         def rows(keys, items, packed):

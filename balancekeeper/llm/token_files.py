@@ -22,15 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancekeeper.llm.buffers import slices
-from balancekeeper.llm.tokens import Encoder, with_end
+from balancekeeper.llm.tokens import with_end, worker_encoder
 
 TOKEN_ROWS = "part int, doc_id {}, start_in_part bigint, n_tokens bigint, ids array<int>"
-ENCODE_BYTES = 12 << 20
+ENCODE_BYTES = 6 << 20
 
 
 def _encode(tokenizer: str, end_id: int):
     def run(batches):
-        encoder, part, start = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, start = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text", ENCODE_BYTES):
             ids, at = with_end(*encoder.encode(batch.column("text")), end_id)
             n = len(at) - 1

@@ -9,6 +9,8 @@ in which that does not hold (a space after other white space, the marker below)
 from __future__ import annotations
 
 import os
+import sys
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ class Encoder:
     Up to ``remembered`` words are kept between calls.
     """
 
-    def __init__(self, text: str, remembered: int = 800_000):
+    def __init__(self, text: str, remembered: int = 900_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -96,6 +98,17 @@ class Encoder:
         return source[ranges(start, size)], ends[np.concatenate((first, [len(which)]))]
 
 
+def worker_encoder(definition: str) -> Encoder:
+    """This worker process's encoder, which keeps the words it knows from task to task."""
+    # This module is shipped by value, so its own globals start anew in every task.
+    encoders = sys.__dict__.setdefault("_token_encoders", {})
+    key = zlib.crc32(definition.encode())
+    if key not in encoders:
+        encoders.clear()
+        encoders[key] = Encoder(definition)
+    return encoders[key]
+
+
 def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to every text's ids."""
     return (np.insert(ids, offsets[1:], end_id).astype(np.int32),
