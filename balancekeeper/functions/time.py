@@ -23,9 +23,11 @@ _MICROS_PER_HOUR = 3_600_000_000
 def utc_instant(text: str) -> Column:
     """A timestamp literal read as UTC whatever the session time zone.
 
-    Text that names no zone gets ``+00:00``.
+    Text that names no zone gets ``+00:00``; a plain date is its midnight.
     """
     t = text.strip()
+    if len(t) == 10:  # a plain date begins at midnight
+        t += " 00:00:00"
     has_zone = t.endswith("Z") or "+" in t[10:] or t[10:].count("-") > 0 or t.upper().endswith("UTC")
     return F.lit(t if has_zone else f"{t}+00:00").cast("timestamp")
 

@@ -29,11 +29,11 @@ def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances(txn_log(spark, data_dir))
 
 
-def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_balances(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Recompute all balances from the whole log as a new version of the balance table.
 
-    Readers take the greatest complete version, so the new table replaces the
-    previous one without deleting it.
+    Readers take the greatest complete version, so a run with the same folder ``out``
+    replaces the previous table without deleting it.
 
     The number of rejected rows (rows that are not valid transactions, as read)
     is observed during the same pass and written beside the table.
@@ -42,12 +42,13 @@ def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = Observation("backfill")
     observed = src.observe(obs, F.count(F.lit(1)).alias("rows"),
                            F.count(F.when(~F.coalesce(is_valid(), F.lit(False)), 1)).alias("rejected"))
-    out = job_dir(spark, "balances")
-    write_once(spark, balances(observed).write, next_version(spark, f"{out}/table"))
-    metrics = obs.get
+    out = out or job_dir(spark, "balances")
+    version = next_version(spark, f"{out}/table")
+    write_once(spark, balances(observed).write, version)
+    metrics = obs.get or {"rows": 0, "rejected": 0}  # an empty log observes nothing
     log.info("backfill_balances: %s", metrics)
     spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1) \
-        .write.text(f"{out}/metrics")
+        .write.text(f"{out}/metrics/{version.rsplit('/', 1)[1]}")
     return current_version(spark, f"{out}/table")
 
 
@@ -160,13 +161,13 @@ def repair_event_time(spark, data_dir, now: str = "2026-04-01 00:00:00"):
 
 
 def audit_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every clean, well-formed record as one JSON line; return (part, seq, line)."""
+    """Write every clean, well-formed record as one line of JSON text; return (part, seq, line)."""
     src = txn_log(spark, data_dir)
     recs = one_per_position(src.filter(is_well_formed() & ~F.col("is_fraud")))
     lines = recs.select("part", "seq", audit_line().alias("line"))
     out = job_dir(spark, "audit_json")
-    lines.write.option("compression", "gzip").json(out)
-    return spark.read.schema("part int, seq long, line string").json(out)
+    lines.select("line").write.option("compression", "gzip").text(out)
+    return lines
 
 
 def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +176,7 @@ def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataF
     out = job_dir(spark, "conform")
     valid.write.parquet(f"{out}/conformed")
     quarantine.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("part", "seq", "reason")
+    return spark.read.schema(quarantine.schema).parquet(f"{out}/quarantine").select("part", "seq", "reason")
 
 
 def split_fraud_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,19 +185,15 @@ def split_fraud_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = branch(recs, F.col("is_fraud"), ~F.col("is_fraud"))
     out = job_dir(spark, "branches")
     labelled.write.partitionBy("branch").parquet(out)
-    return spark.read.parquet(out).select("part", "seq", F.col("branch").cast("int"))
+    return spark.read.schema(labelled.schema).parquet(out).select("part", "seq", F.col("branch").cast("int"))
 
 
-def archive_log_by_partition(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFrame:
-    """Archive the log, one folder per log partition, compressed, safe to retry.
-
-    The same batch is written twice here on purpose: the second write replaces
-    the first, so the archive still holds each record once.
-    """
+def archive_log_by_partition(spark: SparkSession, data_dir: str, batch_id: int = 0,
+                             out: str | None = None) -> DataFrame:
+    """Archive the log, one folder per log partition, compressed, safe to retry."""
     src = txn_log(spark, data_dir)
-    out = job_dir(spark, "archive")
-    archive_by_partition(src, out, batch_id)
-    archive_by_partition(src, out, batch_id)
+    out = out or job_dir(spark, "archive")
+    archive_by_partition(src, out, batch_id, source=data_dir)
     return read_archive(spark, out)
 
 
@@ -208,7 +205,8 @@ def merged_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("n_rows") >= 2))
 
 
-def apply_transactions_to_table(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFrame:
+def apply_transactions_to_table(spark: SparkSession, data_dir: str, batch_id: int = 0,
+                                out: str | None = None) -> DataFrame:
     """Merge the log's net clean amounts into the stored balance table.
 
     The merged table is written as version ``v=<batch_id>`` of the table
@@ -217,10 +215,9 @@ def apply_transactions_to_table(spark: SparkSession, data_dir: str, batch_id: in
     batch twice.
     """
     prior = read_table(spark, data_dir, "serving_balances")
-    target = job_dir(spark, "balance_table")
+    target = out or job_dir(spark, "balance_table")
     src = txn_log(spark, data_dir)
     apply_batch(spark, target, prior, src, batch_id)
-    apply_batch(spark, target, prior, src, batch_id)
     return current_version(spark, target)
 
 

@@ -44,10 +44,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def default_state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new streaming query: two per core, at most the
-    session's shuffle partitions. The first start fixes the number in the
-    checkpoint; later restarts keep it."""
+    """State partitions for a new streaming query: the session's shuffle partitions.
+
+    The first start fixes the number in the checkpoint, so a cluster's current size
+    doesn't count. A local session never grows and gets at most two per core.
+    """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if not spark.sparkContext.master.startswith("local"):
+        return configured
     return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
 
 

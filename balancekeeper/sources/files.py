@@ -1,10 +1,9 @@
 """Write-once batch folders: the idempotent file sink of the jobs.
 
-A batch is written to its own folder with Spark's ``errorifexists`` mode, so
-existing data is never removed or replaced. A folder with ``_SUCCESS`` is a
-complete batch: writing the same batch again is a no-op, which makes retries
-and repeated runs harmless. A folder without it (a write that crashed while
-committing) is reported, never cleaned up here.
+A folder with ``_SUCCESS`` is a complete batch: writing the same batch again is a
+no-op, which makes retries and repeated runs harmless. A write that failed before
+its commit leaves a folder without data, which the retry fills. One that crashed
+while committing leaves some files; that is reported, never cleaned up here.
 """
 
 from __future__ import annotations
@@ -34,15 +33,50 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_once(spark: SparkSession, writer: DataFrameWriter, path: str, fmt: str = "parquet") -> bool:
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether committed files lie in the folder, besides a failed write's temporary ones."""
+    fs, p = _fs(spark, path)
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        below = files.next().getPath().toString().split(p.getName(), 1)[-1]
+        if not any(part.startswith(("_", ".")) for part in below.split("/") if part):
+            return True
+    return False
+
+
+def _read(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_once(spark: SparkSession, writer: DataFrameWriter, path: str, fmt: str = "parquet",
+               source: str | None = None) -> bool:
     """Write a batch folder unless it is already complete; returns whether it wrote.
 
-    ``writer`` is a configured ``df.write`` (options, partitioning); the mode is
-    set here.
+    ``writer`` is a configured ``df.write`` (options, partitioning); the mode is set here.
+    A folder that a failed write left without data is written again. With ``source``, the
+    batch remembers where it came from, and a completed batch from elsewhere is an error
+    instead of being taken for a repetition.
     """
+    name = f"{path.rstrip('/')}/_source"
     if is_complete(spark, path):
+        known = _read(spark, name)
+        if source is not None and known is not None and known != source:
+            raise ValueError(f"{path} already holds a batch of {known}, not of {source}")
         return False
-    if exists(spark, path):
-        raise FileExistsError(f"{path} holds an incomplete batch; inspect it before writing again")
-    writer.mode("errorifexists").format(fmt).save(path)
+    if exists(spark, path) and _has_data(spark, path):
+        raise FileExistsError(f"{path} holds part of a batch; move it away before writing again")
+    writer.mode("append").format(fmt).save(path)
+    if source is not None:
+        fs, p = _fs(spark, name)
+        out = fs.create(p, True)
+        out.write(bytearray(source.encode()))
+        out.close()
     return True

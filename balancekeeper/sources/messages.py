@@ -71,8 +71,8 @@ class Registry:
         for s, ids in self.ids_by_subject.items():
             pairs += [F.lit(s), F.array(*[F.lit(i) for i in ids])]
         if not pairs:
-            return F.array().cast("array<int>")
-        return F.try_element_at(F.create_map(*pairs), subject_col)
+            return F.array().cast("array<bigint>")
+        return F.try_element_at(F.create_map(*pairs), subject_col).cast("array<bigint>")
 
 
 def schema_id(value: str = "value") -> Column:
@@ -112,7 +112,7 @@ def decode_messages(messages: DataFrame, registry: Registry, subject: Column | N
     sid = schema_id()
     header = (F.when(v.isNull(), F.lit("null_value"))
               .when((F.length(v) < 5) | (F.substring(v, 1, 1) != F.lit(bytes([0]))), F.lit("bad_magic"))
-              .when(~F.coalesce(F.array_contains(registry.known_ids(subj), sid.cast("int")), F.lit(False)),
+              .when(~F.coalesce(F.array_contains(registry.known_ids(subj), sid), F.lit(False)),
                     F.lit("unknown_schema")))
     staged = messages.withColumn("_sid", sid).withColumn("_header", header)
     out_schema = T.StructType(list(staged.schema.fields) + list(DECODED.fields[:-1])
@@ -132,7 +132,7 @@ def decode_transactions(messages: DataFrame, registry: Registry) -> tuple[DataFr
     d = decode_messages(messages, registry)
     ms = F.col("transaction_time")
     # Times beyond Spark's timestamp range (about 290,000 years) become null.
-    in_range = F.abs(ms) <= F.lit(_MAX_TIMESTAMP_MILLIS)
+    in_range = ms.between(-_MAX_TIMESTAMP_MILLIS, _MAX_TIMESTAMP_MILLIS)
     rows = d.filter(F.col("reason").isNull()).select(
         F.col("partition").alias("part"), F.col("offset").alias("seq"),
         F.col("timestamp").alias("log_time"), "transaction_type", "customer_id", "amount",

@@ -40,7 +40,8 @@ _EXACT_CENTS = 2 ** 53
 
 def _balances_after(start: int, cents: np.ndarray):
     """Balances (integer cents) after each record, starting from ``start``."""
-    bound = abs(start) + int(np.abs(cents).sum()) if len(cents) else abs(start)
+    # In Python integers, since a sum of many large amounts could itself overflow.
+    bound = abs(start) + (int(np.abs(cents).max()) * len(cents) if len(cents) else 0)
     if bound < _EXACT_CENTS:
         after = start + np.cumsum(cents, dtype=np.int64)
         return after, after.astype(np.float64) / 100.0, int(after[-1]) if len(after) else start

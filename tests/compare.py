@@ -59,6 +59,6 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-12
     for ra, re_ in zip(a, e):
         for x, y in zip(ra, re_):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (ra, re_)
+                assert x == y or (rel and math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)), (ra, re_)
             else:
                 assert x == y or str(x) == str(y), (ra, re_)

@@ -37,7 +37,7 @@ def test_backfill_reports_rejected_rows(spark, odd):
     assert out.columns == ["customer_id", "amount"]
     folder = spark.conf.get("spark.checkpoint.dir")
     import glob
-    metrics = [json.loads(open(p).read()) for p in glob.glob(f"{folder}/balances-*/metrics/part-*")
+    metrics = [json.loads(open(p).read()) for p in glob.glob(f"{folder}/balances-*/metrics/*/part-*")
                if open(p).read().strip()]
     assert metrics and all(m["rejected"] > 0 and m["rows"] > m["rejected"] for m in metrics)
 

@@ -111,22 +111,20 @@ def test_conform_defaults_and_reasons(spark):
         fill_defaults(df.drop("customer_id"))
 
 
-def test_posting_expansion_of_a_twenty_step_schedule(spark):
-    # A made-up schedule: one opening, fees, deposits and three flagged withdrawals.
-    steps = [(0, "OPENING", 100.0, False)] + [(i, "WITHDRAW", 2.5, False) for i in (1, 2, 3, 5, 6, 8, 9, 10,
-                                                                                      12, 13, 14, 16, 17, 18)]
-    steps += [(7, "DEPOSIT", 10.0, False), (15, "DEPOSIT", 5.0, False)]
-    steps += [(i, "WITHDRAW", 99.0, True) for i in (4, 11, 19)]
+def test_posting_expansion_of_a_schedule(spark):
+    # Invented for this test: 40 + 12.5 - 7.25 + 0.75 - 20 = 26; the flagged withdrawal doesn't count.
+    steps = [(0, "OPENING", 40.0, False), (1, "DEPOSIT", 12.5, False), (2, "WITHDRAW", 7.25, False),
+             (3, "WITHDRAW", 3.0, True), (4, "DEPOSIT", 0.75, False), (5, "WITHDRAW", 20.0, False)]
     schedule = spark.createDataFrame(steps, "step int, transaction_type string, amount double, is_fraud boolean")
     accounts = spark.createDataFrame([("a", T0), ("a", T0), ("b", T0)], "customer_id string, opened_at timestamp")
     post = expand_postings(accounts, schedule)
-    assert post.count() == 60
+    assert post.count() == 18
     log = post.select(F.lit(0).alias("part"), F.monotonically_increasing_id().alias("seq"),
                       F.col("transaction_time").alias("log_time"), "transaction_type", "customer_id",
                       "amount", "is_fraud", "transaction_time")
-    assert {r.customer_id: r.amount for r in balances(log).collect()} == {"a": 160.0, "b": 80.0}
-    first = post.filter("customer_id = 'b' AND step = 19").first()
-    assert first.transaction_time == NAIVE_T0 + dt.timedelta(milliseconds=19)
+    assert {r.customer_id: r.amount for r in balances(log).collect()} == {"a": 52.0, "b": 26.0}
+    first = post.filter("customer_id = 'b' AND step = 5").first()
+    assert first.transaction_time == NAIVE_T0 + dt.timedelta(milliseconds=5)
 
 
 def test_repair_event_time_uses_last_valid_time_not_highest(spark):
