@@ -253,7 +253,10 @@ def _cut(batches):
 def drop_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_bytes, removed, kept): size, removed byte spans and remaining bytes of each text."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(whole).alias("hash")).alias("id"), whole.alias("text"))
+    # The hash only tells rows apart that repeat an id; elsewhere a constant takes no room.
+    unique = docs.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").isEmpty()
+    text_hash = F.lit(0).cast("long") if unique else F.xxhash64(whole)
+    rows = docs.select(F.struct(F.col(key).alias("key"), text_hash.alias("hash")).alias("id"), whole.alias("text"))
     key_kind, id_kind = docs.schema[key].dataType.simpleString(), rows.schema["id"].dataType.simpleString()
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(total // SORTED_BYTES) + 1
