@@ -102,3 +102,40 @@ def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """``start[i], start[i] + 1, ...`` with ``count[i]`` numbers each, in a row."""
     head = np.cumsum(count) - count
     return np.arange(int(count.sum())) - np.repeat(head - start, count)
+
+
+def run_ends(*keys: pa.Array) -> np.ndarray:
+    """For every row, where the run of rows with equal keys around it ends."""
+    n = len(keys[0])
+    new = np.zeros(max(n - 1, 0), dtype=bool)
+    for key in keys:
+        new |= pc.not_equal(key.slice(1), key.slice(0, max(n - 1, 0))).to_numpy(zero_copy_only=False)
+    ends = np.append(np.flatnonzero(new) + 1, n)
+    return ends[np.searchsorted(ends, np.arange(n), side="right")]
+
+
+def whole_groups(batches, key: str, max_bytes: int = SLICE_BYTES):
+    """Record batches of whole groups from rows that come sorted by ``key``.
+
+    A batch ends at the first change of the key after ``max_bytes``; only a larger group
+    makes a larger batch.
+    """
+    def joined(parts):
+        return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+
+    waiting, size = [], 0
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        waiting.append(batch)
+        size += batch.nbytes
+        last = batch.column(key)[-1]
+        if size < max_bytes or waiting[0].column(key)[0] == last:
+            continue
+        rows = joined(waiting)
+        cut = int(pc.index(rows.column(key), last).as_py())
+        yield rows.slice(0, cut)
+        waiting = [rows.slice(cut)]
+        size = waiting[0].nbytes
+    if waiting:
+        yield joined(waiting)

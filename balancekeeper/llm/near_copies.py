@@ -11,11 +11,13 @@ weighted Jaccard similarity of the bags (shared shingles over all, both with rep
 Components are banded to find candidates, and every candidate is verified on the texts.
 Classes are the connected components of the verified links. In each band's groups all
 documents are first compared with one of them, which joins most copies without any pairs
-among them; then only documents of a group that are still in different classes are
-compared with each other, where their whole signatures allow the similarity.
+among them. Groups whose documents are then still in different classes are compared block
+against block: a task gets two blocks of texts and reports only the links between classes,
+so a text travels once for each block it meets and pairs are never listed.
 
-With the default bands, a pair at the threshold goes unseen once in 300,000 times; the
-signature filter passes all but one in 20,000 of such pairs.
+With the default bands, a pair at the threshold goes unseen once in 300,000 times. The
+first comparison skips pairs whose whole signatures rule the similarity out, which is wrong
+for one in 20,000 of such pairs; the second compares texts only.
 
 Rules: words are separated by white space and compared exactly. A text of one to four words
 is a single shingle. Equal texts are in one class, also empty ones; a text without words is
@@ -30,11 +32,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancekeeper.llm.buffers import mix, slices, text_bytes, words
+from balancekeeper.llm.buffers import mix, run_ends, slices, text_bytes, whole_groups, words
 from balancekeeper.llm.components import components
 from balancekeeper.llm.tables import written
 
 COMPONENTS, ROWS, BANDS = 256, 6, 42
+BLOCK_SHINGLES = 1 << 18  # about two megabytes of text
 SKETCH = [f"s{i}" for i in range(COMPONENTS // 32)]
 _U64 = np.uint64
 _STEP = _U64(0x9E3779B97F4A7C15)
@@ -130,6 +133,63 @@ def _overlap(size: int, least: float):
     return run
 
 
+def _links_between_classes(size: int, least: float):
+    """Links between texts of one cell that are in different classes; rows come by cell and class."""
+    def run(batches):
+        for part in whole_groups(batches, "cell"):
+            n = part.num_rows
+            doc, key, count = bags(*shingles(*text_bytes(part.column("text")), size))
+            known, unit = np.unique(key & _U64((1 << 44) - 1), return_inverse=True)
+            at = np.searchsorted(doc, np.arange(n + 1))
+            total = np.bincount(doc, weights=count, minlength=n)
+            cell_end, class_end = (run_ends(*(part.column(c) for c in keys))
+                                   for keys in (("cell",), ("cell", "component")))
+            mine, a, b = np.zeros(len(known), np.int64), [], []
+            for i in np.flatnonzero(class_end < cell_end):
+                own, start, end = slice(at[i], at[i + 1]), class_end[i], cell_end[i]
+                others = slice(at[start], at[end])
+                mine[unit[own]] = count[own]
+                shared = np.add.reduceat(np.minimum(mine[unit[others]], count[others]), at[start:end] - at[start])
+                mine[unit[own]] = 0
+                found = start + np.flatnonzero(shared >= least * (total[i] + total[start:end] - shared) - 1e-9)
+                a.append(np.full(len(found), i))
+                b.append(found)
+            if a:
+                digest = part.column("digest")
+                yield pa.RecordBatch.from_arrays([digest.take(pa.array(np.concatenate(x))) for x in (a, b)],
+                                                 names=["a", "b"])
+    return run
+
+
+def _cells(placed: DataFrame) -> DataFrame:
+    """(cell, component, digest): texts of one band group and different classes meet in a cell.
+
+    A group is cut into blocks, those of its largest class apart from the others. Every block
+    of the largest class meets every other block, and the others meet each other; blocks of the
+    largest class never meet, however large it is. Groups of the same texts count once.
+    """
+    same = [F.bit_xor(F.xxhash64("digest", F.lit(seed))).alias(f"h{seed}") for seed in (0, 1)]
+    groups = (placed.groupBy("band", "component").agg(F.sum("n").alias("n"), *same)
+              .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                   F.max("n").alias("inner"), F.sum("n").alias("all"), F.count(F.lit(1)).alias("classes"),
+                                   F.bit_xor("h0").alias("h0"), F.bit_xor("h1").alias("h1"))
+              .filter("classes > 1").groupBy("h0", "h1")
+              .agg(F.min_by(F.struct("band", "main", "inner", "all"), "band").alias("g")).select("g.*"))
+    inner_blocks, outer_blocks = (F.ceil(n / BLOCK_SHINGLES).cast("int")
+                                  for n in (F.col("inner"), F.col("all") - F.col("inner")))
+    is_inner = F.col("component") == F.col("main")
+    own = F.pmod(F.xxhash64("digest", F.lit(2)), F.when(is_inner, inner_blocks).otherwise(outer_blocks)).cast("int")
+    apart = placed.join(groups, "band").select(
+        "band", "component", "digest", is_inner.alias("is_inner"), own.alias("own"),
+        F.sequence(F.lit(0), inner_blocks - 1).alias("inner"), F.sequence(F.lit(0), outer_blocks - 1).alias("outer"))
+    cell = lambda kind, i, j: F.xxhash64("band", F.lit(kind), i, j)
+    own = F.col("own")
+    met = F.when(F.col("is_inner"), F.transform("outer", lambda j: cell(0, own, j))).otherwise(F.concat(
+        F.transform("inner", lambda i: cell(0, i, own)),
+        F.transform(F.filter("outer", lambda j: j != own), lambda j: cell(1, F.least(own, j), F.greatest(own, j)))))
+    return apart.select(F.explode(met).alias("cell"), "component", "digest")
+
+
 def _may_be_similar(least: float) -> Column:
     """Whether two sketches and text lengths (of aliases l and r) allow the similarity."""
     wrong = F.lit(0)
@@ -153,7 +213,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     # Equal texts have equal sketches, so they become one row here and are compared once.
     texts = written(rows.select("id", "digest", "text").mapInArrow(_sketches(size), sketch_schema)
                     .groupBy("digest", "n", *SKETCH, "bands").agg(F.min("id").alias("id")), "sketches")
-    bands = texts.select("digest", F.explode("bands").alias("band"))
+    bands = texts.select("digest", "n", F.explode("bands").alias("band"))
     shared = written(bands.groupBy("band").agg(F.min("digest").alias("first"), F.count(F.lit(1)).alias("members"))
                      .filter("members > 1").select("band", "first"), "shared-bands")
     members = written(bands.join(shared, "band"), "band-members")
@@ -163,28 +223,20 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
                      .dropDuplicates(["digest"]), "candidate-texts")
     sketches = texts.select("digest", "n", *SKETCH)
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        a, b = bodies.toDF("a", "text_a"), bodies.toDF("b", "text_b")
-        return written(pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
-                       .mapInArrow(_overlap(size, least), "a binary, b binary"), name)
-
     star = (members.filter("digest != first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
             .join(sketches.alias("l"), F.col("a") == F.col("l.digest"))
             .join(sketches.alias("r"), F.col("b") == F.col("r.digest"))
             .filter(_may_be_similar(least)).select("a", "b"))
-    links = verified(star, "first-links")
+    links = written(star.join(bodies.toDF("b", "text_b"), "b").join(bodies.toDF("a", "text_a"), "a")
+                    .select("a", "b", "text_a", "text_b")
+                    .mapInArrow(_overlap(size, least), "a binary, b binary"), "first-links")
     # Groups whose documents are not all in one class yet: compare across classes.
-    classes = components(links)
-    placed = (members.select("band", "digest").join(classes.withColumnRenamed("id", "digest"), "digest", "left")
-              .select("band", "digest", F.coalesce("component", "digest").alias("component")))
-    mixed = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("band"))
-    apart = written(placed.join(mixed, "band", "left_semi").join(sketches, "digest"), "mixed-bands")
-    across = (apart.alias("l").join(apart.alias("r"), (F.col("l.band") == F.col("r.band"))
-                                    & (F.col("l.digest") < F.col("r.digest"))
-                                    & (F.col("l.component") != F.col("r.component")) & _may_be_similar(least))
-              .select(F.col("l.digest").alias("a"), F.col("r.digest").alias("b")).distinct())
-    links = links.union(verified(across, "more-links"))
+    classes = components(links).withColumnRenamed("id", "digest")
+    placed = written(members.join(classes, "digest", "left")
+                     .select("band", "digest", "n", F.coalesce("component", "digest").alias("component")), "placed")
+    across = (_cells(placed).join(bodies, "digest").repartition("cell").sortWithinPartitions("cell", "component")
+              .mapInArrow(_links_between_classes(size, least), "a binary, b binary"))
+    links = links.union(written(across, "more-links"))
     named = (texts.select("digest", "id").join(components(links).withColumnRenamed("id", "digest"), "digest", "left")
              .select("digest", "id", F.coalesce("component", "digest").alias("component")))
     names = named.groupBy("component").agg(F.min("id").alias("class_id"))

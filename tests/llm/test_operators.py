@@ -56,21 +56,43 @@ def test_repeated_bytes_match_brute_force(docs):
         assert row.n_bytes == len(raw) and sum(s.end - s.start for s in row.removed) == sum(gone)
 
 
-def test_near_copy_classes_match_brute_force(docs):
+def near_classes(all_texts):
+    """The first text of each text's class, by comparing all pairs."""
     def bag(text):
         own = (text or "").split()
         return collections.Counter(tuple(own[k:k + 5]) for k in range(max(len(own) - 4, 1))) if own else None
-    all_texts = texts()
+    bags = [bag(t) for t in all_texts]
     root = list(range(len(all_texts)))
-    for b in range(len(all_texts)):
-        for a in range(b):
-            x, y = bag(all_texts[a]), bag(all_texts[b])
+    for b, y in enumerate(bags):
+        for a, x in enumerate(bags[:b]):
             same = (all_texts[a] or "") == (all_texts[b] or "")
             if same or x and y and sum((x & y).values()) >= 0.8 * sum((x | y).values()):
                 root = [root[a] if r == root[b] else r for r in root]
     first = {r: min(i for i, s in enumerate(root) if s == r) for r in root}
+    return [first[r] for r in root]
+
+
+def test_near_copy_classes_match_brute_force(docs):
     got = {r.doc_id: r.class_id for r in near_copies.near_copies(docs).collect()}
-    assert got == {i * 3: first[r] * 3 for i, r in enumerate(root)}
+    assert got == {i * 3: first * 3 for i, first in enumerate(near_classes(texts()))}
+
+
+@pytest.mark.parametrize("block", [near_copies.BLOCK_SHINGLES, 700])
+def test_groups_of_several_near_copy_classes(spark, monkeypatch, block):
+    """Variants of one text, many just below the threshold, in one block and in several."""
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
+    r = random.Random(7)
+    base, variants = words(8, 150).split(), []
+    for _ in range(90):
+        own = list(r.choice(variants[-8:])[:150] if variants and r.random() < 0.6 else base)
+        for place in r.sample(range(150), r.randint(1, 5)):
+            own[place] = f"edit{r.random()}"
+        variants.append(own)
+    variants = [" ".join(v) for v in variants]
+    expected = near_classes(variants)
+    assert 10 < len(set(expected)) < 80
+    got = near_copies.near_copies(spark.createDataFrame(list(enumerate(variants)), "doc_id long, text string"))
+    assert {x.doc_id: x.class_id for x in got.collect()} == dict(enumerate(expected))
 
 
 def test_signatures_estimate_the_overlap_of_bags():
