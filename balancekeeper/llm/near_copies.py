@@ -12,8 +12,8 @@ Components are banded to find candidates, and every candidate is verified on the
 Classes are the connected components of the verified links. In each band's groups all
 documents are first compared with one of them, which joins most copies without any pairs
 among them. Groups whose documents are then still in different classes are compared block
-against block: a task gets two blocks of texts and reports only the links between classes,
-so a text travels once for each block it meets and pairs are never listed.
+against block: a task gets two blocks of texts and reports only links that join classes, so a
+text travels once for each block it meets and pairs are never listed.
 
 With the default bands, a pair at the threshold goes unseen once in 300,000 times. The
 first comparison skips pairs whose whole signatures rule the similarity out, which is wrong
@@ -134,7 +134,11 @@ def _overlap(size: int, least: float):
 
 
 def _links_between_classes(size: int, least: float):
-    """Links between texts of one cell that are in different classes; rows come by cell and class."""
+    """Links that join the classes of each cell; rows come by cell and class.
+
+    A link between classes that earlier links of the cell have joined would change nothing
+    and is left out, so a cell yields fewer links than it has classes.
+    """
     def run(batches):
         for part in whole_groups(batches, "cell"):
             n = part.num_rows
@@ -144,16 +148,23 @@ def _links_between_classes(size: int, least: float):
             total = np.bincount(doc, weights=count, minlength=n)
             cell_end, class_end = (run_ends(*(part.column(c) for c in keys))
                                    for keys in (("cell",), ("cell", "component")))
+            cell_start = np.searchsorted(cell_end, cell_end)
+            joined = class_end.copy()  # rows of a cell with equal numbers are in one class by now
             mine, a, b = np.zeros(len(known), np.int64), [], []
             for i in np.flatnonzero(class_end < cell_end):
                 own, start, end = slice(at[i], at[i + 1]), class_end[i], cell_end[i]
-                others = slice(at[start], at[end])
+                rest = slice(at[start], at[end])
                 mine[unit[own]] = count[own]
-                shared = np.add.reduceat(np.minimum(mine[unit[others]], count[others]), at[start:end] - at[start])
+                shared = np.add.reduceat(np.minimum(mine[unit[rest]], count[rest]), at[start:end] - at[start])
                 mine[unit[own]] = 0
-                found = start + np.flatnonzero(shared >= least * (total[i] + total[start:end] - shared) - 1e-9)
-                a.append(np.full(len(found), i))
-                b.append(found)
+                found = start + np.flatnonzero((joined[start:end] != joined[i]) & (
+                    shared >= least * (total[i] + total[start:end] - shared) - 1e-9))
+                if len(found):
+                    others, first = np.unique(joined[found], return_index=True)
+                    a.append(np.full(len(first), i))
+                    b.append(found[first])
+                    cell = joined[cell_start[i]:end]
+                    cell[np.isin(cell, others)] = joined[i]
             if a:
                 digest = part.column("digest")
                 yield pa.RecordBatch.from_arrays([digest.take(pa.array(np.concatenate(x))) for x in (a, b)],

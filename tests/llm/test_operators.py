@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,16 @@ def test_groups_of_several_near_copy_classes(spark, monkeypatch, block):
     assert {x.doc_id: x.class_id for x in got.collect()} == dict(enumerate(expected))
 
 
+def test_a_cell_yields_fewer_links_than_classes():
+    base = words(9, 100)
+    n = 40
+    cells = pa.RecordBatch.from_pydict({
+        "digest": [b"%02d" % i for i in range(n)], "cell": [i // 20 for i in range(n)],
+        "component": [b"%02d" % i for i in range(n)], "text": [f"{base} end{i}" for i in range(n)]})
+    links = [r for batch in near_copies._links_between_classes(5, 0.8)([cells]) for r in batch.to_pylist()]
+    assert len(links) == n - 2 and all((int(r["a"]) < 20) == (int(r["b"]) < 20) for r in links)
+
+
 def test_signatures_estimate_the_overlap_of_bags():
     r = np.random.default_rng(0)
     keys, a = r.integers(1, 2 ** 40, 300).astype(np.uint64), r.integers(1, 9, 300)
