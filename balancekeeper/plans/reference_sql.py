@@ -99,6 +99,37 @@ SELECT customer_id, month,
 FROM m
 """
 
+# The statement lines without their JSON text, whose key order and spacing are free.
+STATEMENT_LINES_SQL = _RECORDS + """
+SELECT customer_id, CAST(date_trunc('month', timezone('UTC', log_time)) AS DATE) AS month,
+       row_number() OVER (PARTITION BY customer_id, date_trunc('month', timezone('UTC', log_time))
+                          ORDER BY log_time, part, seq) AS line_no,
+       CAST(SUM(signed) OVER (PARTITION BY customer_id ORDER BY log_time, part, seq
+                              ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS balance
+FROM counted
+"""
+
+MONTH_END_RESTATEMENT_SQL = _RECORDS + """
+, timed AS (
+  SELECT part, seq, CASE WHEN transaction_time >= TIMESTAMPTZ '1970-01-01 00:00:00+00' THEN transaction_time END AS t
+  FROM once
+), events AS (
+  SELECT part, seq, COALESCE(last_value(t IGNORE NULLS) OVER (PARTITION BY part ORDER BY seq ROWS UNBOUNDED PRECEDING),
+                             TIMESTAMPTZ '2026-04-01 00:00:00+00') AS event_time
+  FROM timed
+), dated AS (
+  SELECT customer_id, signed, CAST(date_trunc('month', timezone('UTC', log_time)) AS DATE) AS booked_in,
+         CAST(date_trunc('month', timezone('UTC', event_time)) AS DATE) AS happened_in
+  FROM counted JOIN events USING (part, seq)
+), ends AS (
+  SELECT customer_id, month, COALESCE(SUM(signed) FILTER (WHERE booked_in <= month), 0) AS booked,
+         COALESCE(SUM(signed) FILTER (WHERE happened_in <= month), 0) AS restated
+  FROM dated, (SELECT DISTINCT booked_in AS month FROM dated) GROUP BY 1, 2
+)
+SELECT customer_id, month, CAST(booked AS DOUBLE) AS booked, CAST(restated AS DOUBLE) AS restated
+FROM ends WHERE booked <> restated
+"""
+
 DAILY_CLOSING_BALANCES_SQL = _RECORDS + """
 SELECT customer_id, day,
        CAST(SUM(net) OVER (PARTITION BY customer_id ORDER BY day
@@ -320,6 +351,8 @@ FROM valid GROUP BY 1
 
 # Job name -> the SQL that states its result.
 BY_QUERY = {
+    "month_end_restatement": MONTH_END_RESTATEMENT_SQL,
+    "stream_backpressure_balances": ACCOUNT_BALANCES_SQL,
     "backfill_balances": ACCOUNT_BALANCES_SQL,
     "log_to_balances": ACCOUNT_BALANCES_SQL,
     "balance_as_of": BALANCES_AS_OF_SQL,

@@ -1,9 +1,11 @@
 """Each job with reference SQL returns exactly what the SQL returns in DuckDB."""
 
+import json
+
 import pytest
 
-from balancekeeper.plans import ledger, serving, streams
-from balancekeeper.plans.reference_sql import BY_QUERY
+from balancekeeper.plans import ledger, restatements, serving, streams
+from balancekeeper.plans.reference_sql import BY_QUERY, STATEMENT_LINES_SQL
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -45,6 +47,8 @@ JOBS = {
     "end_to_end_ledger": serving.end_to_end_ledger,
     "log_to_serving_table": serving.log_to_serving_table,
     "hourly_ledger_flows": streams.hourly_ledger_flows,
+    "month_end_restatement": restatements.month_end_restatement,
+    "stream_backpressure_balances": streams.stream_backpressure_balances,
 }
 
 # Bit-for-bit results: no tolerance.
@@ -64,9 +68,18 @@ def test_job_matches_reference_sql(spark, request, name, dataset):
     assert_same(actual, expected, rel=0.0 if name in EXACT else 1e-12)
 
 
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_statement_lines_match_reference_sql(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    got = restatements.customer_statement_json(spark, data_dir).toPandas()
+    assert_same(got.drop(columns="line"), duck(data_dir, STATEMENT_LINES_SQL))
+    keys = {"customer_id", "month", "line_no", "log_time", "transaction_type", "amount", "balance"}
+    assert all(set(json.loads(line)) == keys for line in got["line"])
+
+
 # Jobs whose results hold UTC dates or depend on UTC instants, but no timestamp column.
 UTC_DAY_JOBS = ["fraud_summary_daily", "late_arrivals", "monthly_statements", "daily_closing_balances",
-                "ledger_total_daily", "balance_as_of"]
+                "ledger_total_daily", "balance_as_of", "month_end_restatement"]
 
 
 @pytest.mark.parametrize("name", [n for n in UTC_DAY_JOBS if n in BY_QUERY])
