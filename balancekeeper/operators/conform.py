@@ -29,14 +29,18 @@ def fill_defaults(df: DataFrame) -> DataFrame:
     return df
 
 
-def conform(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (valid records, quarantined records with a reason).
+def with_reason(df: DataFrame) -> DataFrame:
+    """One row per log position with ``reason``, null for a valid record.
 
-    Both outputs hold one row per log position. ``reason`` is ``null_field``
-    if a payload field is null, else ``bad_type`` if the type is not exactly an
-    enum symbol. Empty customers, odd amounts and times before 1970 are valid.
+    It is ``null_field`` if a payload field is null, else ``bad_type`` if the type is
+    not exactly an enum symbol. Empty customers, odd amounts and times before 1970 are valid.
     """
-    tagged = one_per_position(fill_defaults(df)).withColumn("reason", invalid_reason())
+    return one_per_position(fill_defaults(df)).withColumn("reason", invalid_reason())
+
+
+def conform(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (valid records, quarantined records with a reason)."""
+    tagged = with_reason(df)
     valid = tagged.filter(F.col("reason").isNull()).drop("reason")
     quarantine = tagged.filter(F.col("reason").isNotNull())
     return valid, quarantine

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from balancekeeper.functions import audit_line, is_valid, is_well_formed
 from balancekeeper.operators import audits, fraud, statements, stats
 from balancekeeper.operators.balances import balances
-from balancekeeper.operators.conform import branch, conform
+from balancekeeper.operators.conform import branch, with_reason
 from balancekeeper.operators.fold import ordered_fold
 from balancekeeper.operators.records import one_per_position
 from balancekeeper.operators.running import overdraft_episodes as _overdraft_episodes
@@ -171,12 +171,13 @@ def audit_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write conformed and quarantined records as two tables; return the quarantine."""
-    valid, quarantine = conform(txn_log(spark, data_dir))
+    """Write conformed and quarantined records as two folders in one pass; return the quarantine."""
+    outcome = F.when(F.col("reason").isNull(), "conformed").otherwise("quarantined")
+    records = with_reason(txn_log(spark, data_dir)).withColumn("outcome", outcome)
     out = job_dir(spark, "conform")
-    valid.write.parquet(f"{out}/conformed")
-    quarantine.write.parquet(f"{out}/quarantine")
-    return spark.read.schema(quarantine.schema).parquet(f"{out}/quarantine").select("part", "seq", "reason")
+    records.write.partitionBy("outcome").parquet(out)
+    return (spark.read.schema(records.schema).parquet(out)
+            .filter(F.col("outcome") == "quarantined").select("part", "seq", "reason"))
 
 
 def split_fraud_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
