@@ -10,8 +10,7 @@ state carried across batches is one running value.
 
 from __future__ import annotations
 
-from itertools import accumulate
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,31 +22,25 @@ FOLD_ORDER = ["log_time", "part", "seq"]
 
 
 def _fold_partitions(batches):
-    key = None
-    acc = 0.0
+    key, total = None, 0.0
     for pdf in batches:
-        keys = pdf["customer_id"].tolist()
-        vals = pdf["signed"].tolist()
-        out_keys, out_vals = [], []
-        start = 0
-        n = len(keys)
-        while start < n:
-            k = keys[start]
-            end = start
-            while end < n and keys[end] == k:
-                end += 1
-            if k != key:
+        keys, signed = pdf["customer_id"].to_numpy(dtype=object), pdf["signed"].to_numpy()
+        if not len(keys):
+            continue
+        starts = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1))
+        done = []
+        for start, end in zip(starts, np.append(starts[1:], len(keys))):
+            if keys[start] != key:
                 if key is not None:
-                    out_keys.append(key)
-                    out_vals.append(acc)
-                key, acc = k, 0.0
-            for acc in accumulate(vals[start:end], initial=acc):
-                pass
-            start = end
-        if out_keys:
-            yield pd.DataFrame({"customer_id": out_keys, "amount": out_vals})
+                    done.append((key, total))
+                key, total = keys[start], 0.0
+            # Unlike a sum, accumulate adds strictly from left to right.
+            with np.errstate(all="ignore"):
+                total = np.add.accumulate(np.append(total, signed[start:end]))[-1]
+        if done:
+            yield pd.DataFrame(done, columns=["customer_id", "amount"])
     if key is not None:
-        yield pd.DataFrame({"customer_id": [key], "amount": [acc]})
+        yield pd.DataFrame({"customer_id": [key], "amount": [total]})
 
 
 def ordered_fold(log: DataFrame, order=FOLD_ORDER) -> DataFrame:

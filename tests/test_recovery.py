@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from balancekeeper.operators.balances import balances
+from balancekeeper.operators.fold import ordered_fold
 from balancekeeper.operators.postings import expand_postings
 from balancekeeper.plans.serving import MESSAGE_LOG, publish_postings
 from balancekeeper.plans.messages import registry
@@ -72,3 +73,22 @@ def test_serving_table_is_read_in_parallel(spark):
     table = jdbc.read_table(spark, url, "t")
     assert table.rdd.getNumPartitions() > 5
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_ordered_fold_adds_strictly_in_order(spark):
+    """Amounts whose sum depends on the order, for a customer that spans many Arrow batches."""
+    amounts = [1e16, 1.0, 0.1, 3.3, 1e-3] * 60
+    rows = [(i % 5, i, T0 + dt.timedelta(seconds=i), "DEPOSIT", who, a * scale, False, T0)
+            for who, scale in (("a", 1.0), ("b", 0.7), ("c", float("inf"))) for i, a in enumerate(amounts)]
+    log = spark.createDataFrame(rows, "part int, seq long, log_time timestamp, transaction_type string, "
+                                      "customer_id string, amount double, is_fraud boolean, transaction_time timestamp")
+    expected = {}
+    for r in rows:
+        expected[r[4]] = expected.get(r[4], 0.0) + r[5]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r.customer_id: r.amount for r in ordered_fold(log).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == expected
