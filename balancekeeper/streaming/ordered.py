@@ -111,18 +111,15 @@ def _repair_fn(now_us: int):
         last = int(state.get[0]) if state.exists and state.get[0] is not None else None
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(
             "seq", kind="mergesort").reset_index(drop=True)
-        out = []
-        for t in pdf["_valid_us"].tolist():
-            if t is not None and not pd.isna(t):
-                last = int(t)
-                out.append(last)
-            else:
-                out.append(last if last is not None else now_us)
-        if last is not None:
-            state.update((last,))
+        valid = pdf["_is_valid"].to_numpy(dtype=bool)
+        # Place of the last valid time up to each row; 0 stands for the time carried in.
+        place = np.maximum.accumulate(np.where(valid, np.arange(1, len(pdf) + 1), 0))
+        times = np.append(now_us if last is None else last, pdf["_us"].to_numpy(dtype=np.int64))
+        if last is not None or valid.any():
+            state.update((int(times[place[-1]]),))
         yield pd.DataFrame({
             "part": pdf["part"], "seq": pdf["seq"], "transaction_time": pdf["transaction_time"],
-            "event_time": pd.to_datetime(pd.Series(out, dtype="int64"), unit="us", utc=True)})
+            "event_time": pd.to_datetime(times[place], unit="us", utc=True)})
     return repair
 
 
@@ -130,7 +127,8 @@ def repair_event_time_stream(stream: DataFrame, now: str = "2026-04-01 00:00:00"
     """Event time per record with each log partition's last valid time as state."""
     now_us = int(pd.Timestamp(now, tz="UTC").value // 1000)
     rows = (stream.select("part", "seq", "transaction_time",
-                          F.when(is_valid_time(), F.unix_micros("transaction_time")).alias("_valid_us"))
+                          F.coalesce(is_valid_time(), F.lit(False)).alias("_is_valid"),
+                          F.coalesce(F.unix_micros("transaction_time"), F.lit(0)).cast("long").alias("_us"))
             .dropDuplicates(["part", "seq"]))
     return rows.groupBy("part").applyInPandasWithState(
         _repair_fn(now_us), REPAIR_SCHEMA, "last_valid_us long", "append", GroupStateTimeout.NoTimeout)
