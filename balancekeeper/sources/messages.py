@@ -123,21 +123,33 @@ def decode_messages(messages: DataFrame, registry: Registry, subject: Column | N
             .select(*messages.columns, "reason", *_FIELDS))
 
 
-def decode_transactions(messages: DataFrame, registry: Registry) -> tuple[DataFrame, DataFrame]:
-    """(typed log records, rejects) from transaction messages.
+def decode_outcomes(messages: DataFrame, registry: Registry) -> DataFrame:
+    """Typed log records and rejects from transaction messages, told apart by ``outcome``.
 
-    Records carry part/seq/log_time from partition/offset/timestamp; rejects
-    keep partition, offset and reason.
+    Every row carries part/seq/log_time from partition/offset/timestamp. Those with the
+    outcome ``readable`` hold a record, those with ``rejected`` only a ``reason``. Written
+    with ``partitionBy("outcome")``, both come from one pass over the messages.
     """
     d = decode_messages(messages, registry)
     ms = F.col("transaction_time")
     # Times beyond Spark's timestamp range (about 290,000 years) become null.
     in_range = ms.between(-_MAX_TIMESTAMP_MILLIS, _MAX_TIMESTAMP_MILLIS)
-    rows = d.filter(F.col("reason").isNull()).select(
+    return d.select(
         F.col("partition").alias("part"), F.col("offset").alias("seq"),
         F.col("timestamp").alias("log_time"), "transaction_type", "customer_id", "amount",
-        "is_fraud", F.when(in_range, F.timestamp_millis(ms)).alias("transaction_time"))
-    rejects = d.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+        "is_fraud", F.when(in_range, F.timestamp_millis(ms)).alias("transaction_time"), "reason",
+        F.when(F.col("reason").isNull(), "readable").otherwise("rejected").alias("outcome"))
+
+
+def decode_transactions(messages: DataFrame, registry: Registry) -> tuple[DataFrame, DataFrame]:
+    """(typed log records, rejects) for jobs that use one of them; see :func:`decode_outcomes`.
+
+    Rejects keep partition, offset and reason.
+    """
+    d = decode_outcomes(messages, registry)
+    rows = d.filter(F.col("reason").isNull()).drop("reason", "outcome")
+    rejects = d.filter(F.col("reason").isNotNull()).select(
+        F.col("part").alias("partition"), F.col("seq").alias("offset"), "reason")
     return rows, rejects
 
 
