@@ -119,7 +119,7 @@ def _bucket_runs(parts: int):
                        "low": pa.array((low - offsets[doc])[by_part].astype(np.int32)),
                        "count": pa.array(np.where(settled, -count, count)[by_part].astype(np.int8)),
                        "gram": pa.array(gram[by_part].view(np.int64)),
-                       "mark": pa.array((mark[by_part] >> _U64(32)).astype(np.uint32).view(np.int32))}
+                       "mark": pa.array(mark[by_part].view(np.int64))}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(parts, dtype=np.int32)), *(pa.ListArray.from_arrays(at, x) for x in columns.values())],
                 names=["part", *columns])
@@ -262,7 +262,7 @@ def drop_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text"
     parts = int(total // SORTED_BYTES) + 1
     dealt = rows.filter("id.key is not null").mapInArrow(
         _bucket_runs(parts), f"part int, key array<{key_kind}>, hash array<bigint>, low array<int>, "
-        "count array<tinyint>, gram array<bigint>, mark array<int>")
+        "count array<tinyint>, gram array<bigint>, mark array<bigint>")
     runs = written(dealt.groupBy("part").applyInArrow(
         _match_runs, f"key {key_kind}, hash bigint, low int, count int, gram bigint, open boolean, wide boolean")
         .withColumn("id", F.struct("key", "hash")).drop("key", "hash"), "window-runs")

@@ -57,6 +57,16 @@ def test_repeated_bytes_match_brute_force(docs):
         assert row.n_bytes == len(raw) and sum(s.end - s.start for s in row.removed) == sum(gone)
 
 
+def test_strings_whose_identifiers_share_32_bits_stay(spark):
+    """Both texts begin with one phrase; the upper halves of their 64-bit identifiers are equal."""
+    pair = ["gpuxb oebeuyppx fnufjhmhhmlmjbvsxapbgyisfunznoxdfv", "gpuxb oebeuyppx fnuffsgwvinoxebaxfqzfktozkhirnmkqo"]
+    marks = [int(repeated_bytes.window_runs(np.frombuffer(t.encode(), np.uint8), np.array([0, 50]))[4][0]) for t in pair]
+    assert marks[0] != marks[1] and marks[0] >> 32 == marks[1] >> 32
+    rows = spark.createDataFrame(list(enumerate(pair)), "doc_id long, text string")
+    got = {r.doc_id: r.kept.decode() for r in repeated_bytes.drop_repeated_bytes(rows).collect()}
+    assert got == dict(enumerate(pair))
+
+
 def near_classes(all_texts):
     """The first text of each text's class, by comparing all pairs."""
     def bag(text):
