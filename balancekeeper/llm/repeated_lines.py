@@ -5,10 +5,10 @@ line's earliest occurrence stays: the one in the document with the smallest id,
 first in that document. All later ones are removed from their documents, whose original
 character offsets are kept.
 
-Rules: lines are compared in lower case and with single spaces. Lines with fewer than
-``least_words`` words stay, since short lines repeat by chance. A null text is empty, a null
-id ranks first. Of rows that repeat an id, the text's hash decides which comes first; rows
-that also repeat the text are one document and keep the same lines.
+Rules: lines are compared in lower case and with single spaces. Lines without any word stay,
+and so do those with fewer than ``least_words`` words if a caller asks for more. A null text
+is empty, a null id ranks first. Of rows that repeat an id, the text's hash decides which
+comes first; rows that also repeat the text are one document and keep the same lines.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def _cut(spans_name: str):
     return run
 
 
-def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 1) -> DataFrame:
     """(key, text, removed): the remaining text and the removed spans of the original one."""
     rows = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("id"),
                        F.col(text).alias("text"))

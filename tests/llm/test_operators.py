@@ -161,6 +161,16 @@ def test_repeated_lines_keep_the_first_place(docs):
     assert got[12].text == "" and got[27].text == "one two"
 
 
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    rows = ["Released under the MIT license.\n\nfirst", "second\n\nreleased under the  MIT license.",
+            "这是没有空格的一段文字。\nthird", "fourth\n这是没有空格的一段文字。"]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(df).collect()}
+    assert got == {0: rows[0], 1: "second\n\n", 2: rows[2], 3: "fourth\n"}
+    longer = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(df, least_words=6).collect()}
+    assert longer == dict(enumerate(rows))
+
+
 def test_shards_are_equal_and_gapless(docs):
     rows = shards.shuffle_into_shards(docs, 4).collect()
     by = collections.defaultdict(list)
