@@ -101,9 +101,10 @@ def out_of_order_rows(log: DataFrame, seq_range: int = SEQ_RANGE) -> DataFrame:
 
 
 def repair_event_time(log: DataFrame, now: str = "2026-04-01 00:00:00",
-                      seq_range: int = SEQ_RANGE) -> DataFrame:
+                      seq_range: int = SEQ_RANGE, opening: DataFrame | None = None) -> DataFrame:
     """Event time per record: its valid transaction time, else the last valid time
-    before it in the same partition (by seq), else ``now``."""
+    before it in the same partition (by seq), else ``now``. ``opening`` has the
+    ``last_valid`` time of each partition's earlier records, where there is one."""
     recs = (_ranged(log.select("part", "seq", "transaction_time"), seq_range)
             .dropDuplicates(["part", "_range", "seq"])
             .withColumn("_t", F.when(is_valid_time(), F.col("transaction_time"))))
@@ -112,6 +113,9 @@ def repair_event_time(log: DataFrame, now: str = "2026-04-01 00:00:00",
     summary = recs.groupBy("part", "_range").agg(
         F.max_by("_t", F.when(F.col("_t").isNotNull(), F.col("seq"))).alias("_range_last"))
     carry = _carry_before(summary, "_range_last", "last")
+    if opening is not None:
+        carry = carry.join(opening, "part", "left").select(
+            "part", "_range", F.coalesce("_carry", "last_valid").alias("_carry"))
     joined = within.join(carry, ["part", "_range"])
     event = F.coalesce(F.col("_t"), F.col("_prior"), F.col("_carry"), utc_instant(now))
     return joined.select("part", "seq", "transaction_time", event.alias("event_time"))

@@ -1,21 +1,30 @@
-"""Order-dependent streaming jobs with per-key state in ``applyInPandasWithState``.
+"""Order-dependent streaming jobs that carry one small value per key between micro-batches.
 
-Within a micro-batch a key's rows are sorted by the job's order; across
-micro-batches the state carries the running value, so a stream that arrives in
-that order gives exactly the batch result. A key's rows of one micro-batch meet
-in one group, so the source's rate limit (``maxFilesPerTrigger``) bounds the
-group size even for a hot customer.
+Each micro-batch is worked off by the batch operators, which split a customer's records by
+hour and a log partition's by seq range, so no task holds a whole customer or log partition,
+however large the backlog is. What must cross micro-batches (a customer's balance, a log
+partition's last valid time) is written with the batch and read by the next ones, so a stream
+that arrives in the job's order gives exactly the batch result.
+
+A job writes its rows to ``target/rows/batch_id=<n>`` and the carried values to
+``target/carried/batch_id=<n>``, both once per batch: a micro-batch that runs again after a
+failure skips what it had written.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from balancekeeper.functions import is_counted, is_valid_time, signed_money
+from balancekeeper.operators.audits import SEQ_RANGE, repair_event_time
+from balancekeeper.operators.balances import latest_by_key
+from balancekeeper.operators.running import prefix_sum
+from balancekeeper.runtime import stream_settings
+from balancekeeper.sources.files import exists, write_once
 from balancekeeper.streaming.balances import once_per_position
 
 RUNNING_SCHEMA = ("part int, seq long, customer_id string, log_time timestamp, "
@@ -23,112 +32,96 @@ RUNNING_SCHEMA = ("part int, seq long, customer_id string, log_time timestamp, "
 ALERT_SCHEMA = "part int, seq long, customer_id string, balance double"
 REPAIR_SCHEMA = "part int, seq long, transaction_time timestamp, event_time timestamp"
 
-
-def _cents_rows(stream: DataFrame, dedup_within: str | None = None) -> DataFrame:
-    """Counted records with their signed amount as exact integer cents."""
+# A batch writes the carried values of its own keys; every so many batches one writes those of
+# all keys, so that the next need not read further back.
+FULL_EVERY = 32
+
+
+def _carried_before(spark: SparkSession, folder: str, batch_id: int, key: str, value: str, schema: str) -> DataFrame:
+    """The latest carried value of every key before a micro-batch."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    full = (batch_id - 1) // FULL_EVERY * FULL_EVERY
+    written = (spark.read.schema(f"{schema}, batch_id long").option("basePath", folder)
+               .parquet(*[f"{folder}/batch_id={n}" for n in range(full, batch_id)]))
+    return latest_by_key(written, key, ["batch_id"], [value])
+
+
+def _start(stream: DataFrame, target: str, checkpoint: str, schema: str,
+           work: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
+           state_partitions: int | None) -> StreamingQuery:
+    """Work off the stream with ``work``: (batch, carried) -> (rows, carried values of the batch's keys)."""
+    key, value = (field.split()[0] for field in schema.split(", "))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"{target}/carried"
+        batch = batch.persist()
+        try:
+            carried = _carried_before(spark, folder, batch_id, key, value, schema)
+            rows, changed = work(batch, carried)
+            if batch_id % FULL_EVERY == 0:
+                changed = latest_by_key(changed.withColumn("_new", F.lit(1)).unionByName(
+                    carried.withColumn("_new", F.lit(0))), key, ["_new"], [value])
+            write_once(spark, rows.write, f"{target}/rows/batch_id={int(batch_id)}", source=checkpoint)
+            write_once(spark, changed.write, f"{folder}/batch_id={int(batch_id)}", source=checkpoint)
+        finally:
+            batch.unpersist()
+
+    writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(publish).trigger(availableNow=True))
+    with stream_settings(stream.sparkSession, state_partitions):
+        return writer.start()
+
+
+def read_rows(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """All rows that a job has written to ``target``."""
+    empty = spark.createDataFrame([], schema)
+    if not exists(spark, f"{target}/rows"):
+        return empty
+    return spark.read.schema(schema).parquet(f"{target}/rows").select(*empty.columns)
+
+
+def _start_balances(stream: DataFrame, target: str, checkpoint: str, dedup_within: str | None,
+                    state_partitions: int | None, result: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
     rows = (stream.filter(is_counted())
-            .select("part", "seq", "customer_id", "log_time",
-                    (signed_money() * 100).cast("long").alias("cents")))
-    return (once_per_position(rows, dedup_within)
-            .select("part", "seq", "customer_id", F.unix_micros("log_time").alias("log_us"), "cents"))
-
-
-# Below this many cents (2**53) an int64 cumulative sum cannot overflow and
-# int -> double is exact, so numpy gives exactly the integer results.
-_EXACT_CENTS = 2 ** 53
-
-
-def _balances_after(start: int, cents: np.ndarray):
-    """Balances (integer cents) after each record, starting from ``start``."""
-    # In Python integers, since a sum of many large amounts could itself overflow.
-    bound = abs(start) + (int(np.abs(cents).max()) * len(cents) if len(cents) else 0)
-    if bound < _EXACT_CENTS:
-        after = start + np.cumsum(cents, dtype=np.int64)
-        return after, after.astype(np.float64) / 100.0, int(after[-1]) if len(after) else start
-    after, acc = [], start
-    for c in cents.tolist():
-        acc += int(c)
-        after.append(acc)
-    return np.array(after, dtype=object), np.array([a / 100 for a in after]), acc
-
-
-def _cents_to_double(cents: np.ndarray) -> np.ndarray:
-    """Nearest doubles of cents / 100, exact for any int64."""
-    if len(cents) == 0 or int(np.abs(cents).max()) < _EXACT_CENTS:
-        return cents.astype(np.float64) / 100.0
-    return np.array([int(c) / 100 for c in cents.tolist()])
-
-
-def _walk(key, pdfs, state, alerts_only: bool):
-    balance = int(state.get[0]) if state.exists else 0
-    frames = list(pdfs)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    order = np.lexsort((pdf["seq"].to_numpy(), pdf["part"].to_numpy(), pdf["log_us"].to_numpy()))
-    cents = pdf["cents"].to_numpy(dtype=np.int64)[order]
-    after, after_float, balance_end = _balances_after(balance, cents)
-    state.update((str(balance_end),))
-    part = pdf["part"].to_numpy()[order]
-    seq = pdf["seq"].to_numpy()[order]
-    if alerts_only:
-        before = np.concatenate([np.array([balance], dtype=after.dtype), after[:-1]])
-        hit = (before >= 0) & (after < 0)
-        if hit.any():
-            yield pd.DataFrame({"part": part[hit], "seq": seq[hit], "customer_id": key[0],
-                                "balance": after_float[hit]})
-    else:
-        yield pd.DataFrame({
-            "part": part, "seq": seq, "customer_id": key[0],
-            "log_time": pd.to_datetime(pdf["log_us"].to_numpy()[order], unit="us", utc=True),
-            "signed_amount": _cents_to_double(cents), "balance": after_float})
-
-
-def _running_fn(key, pdfs, state):
-    yield from _walk(key, pdfs, state, alerts_only=False)
-
-
-def _alerts_fn(key, pdfs, state):
-    yield from _walk(key, pdfs, state, alerts_only=True)
-
-
-def running_balances_stream(stream: DataFrame, dedup_within: str | None = None) -> DataFrame:
-    """Balance after every counted record, with each customer's balance as state.
-
-    Integer cents keep the arithmetic exact; ``c / 100`` on Python integers
-    rounds to the nearest double.
-    """
-    return _cents_rows(stream, dedup_within).groupBy("customer_id").applyInPandasWithState(
-        _running_fn, RUNNING_SCHEMA, "balance string", "append", GroupStateTimeout.NoTimeout)
-
-
-def overdraft_alerts(stream: DataFrame, dedup_within: str | None = None) -> DataFrame:
-    """One alert per counted record that takes a balance from >= 0 to < 0."""
-    return _cents_rows(stream, dedup_within).groupBy("customer_id").applyInPandasWithState(
-        _alerts_fn, ALERT_SCHEMA, "balance string", "append", GroupStateTimeout.NoTimeout)
-
-
-def _repair_fn(now_us: int):
-    def repair(key, pdfs, state):
-        last = int(state.get[0]) if state.exists and state.get[0] is not None else None
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(
-            "seq", kind="mergesort").reset_index(drop=True)
-        valid = pdf["_is_valid"].to_numpy(dtype=bool)
-        # Place of the last valid time up to each row; 0 stands for the time carried in.
-        place = np.maximum.accumulate(np.where(valid, np.arange(1, len(pdf) + 1), 0))
-        times = np.append(now_us if last is None else last, pdf["_us"].to_numpy(dtype=np.int64))
-        if last is not None or valid.any():
-            state.update((int(times[place[-1]]),))
-        yield pd.DataFrame({
-            "part": pdf["part"], "seq": pdf["seq"], "transaction_time": pdf["transaction_time"],
-            "event_time": pd.to_datetime(times[place], unit="us", utc=True)})
-    return repair
-
-
-def repair_event_time_stream(stream: DataFrame, now: str = "2026-04-01 00:00:00") -> DataFrame:
-    """Event time per record with each log partition's last valid time as state."""
-    now_us = int(pd.Timestamp(now, tz="UTC").value // 1000)
-    rows = (stream.select("part", "seq", "transaction_time",
-                          F.coalesce(is_valid_time(), F.lit(False)).alias("_is_valid"),
-                          F.coalesce(F.unix_micros("transaction_time"), F.lit(0)).cast("long").alias("_us"))
-            .dropDuplicates(["part", "seq"]))
-    return rows.groupBy("part").applyInPandasWithState(
-        _repair_fn(now_us), REPAIR_SCHEMA, "last_valid_us long", "append", GroupStateTimeout.NoTimeout)
+            .select("part", "seq", "customer_id", "log_time", signed_money().alias("signed")))
+
+    def work(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        run = prefix_sum(batch, "customer_id", "signed", "running", dedup=None, opening=carried)
+        totals = batch.groupBy("customer_id").agg(F.sum("signed").alias("_total"))
+        closing = totals.join(carried, "customer_id", "left").select(
+            "customer_id", (F.col("_total") + F.coalesce("signed", F.lit(0).cast("decimal(38,2)")))
+            .cast("decimal(38,2)").alias("signed"))
+        return result(run), closing
+
+    return _start(once_per_position(rows, dedup_within), target, checkpoint,
+                  "customer_id string, signed decimal(38,2)", work, state_partitions)
+
+
+def start_running_balances(stream: DataFrame, target: str, checkpoint: str, dedup_within: str | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
+    """Write the balance after every counted record; sums are exact decimals."""
+    return _start_balances(stream, target, checkpoint, dedup_within, state_partitions, lambda run: run.select(
+        "part", "seq", "customer_id", "log_time", F.col("signed").cast("double").alias("signed_amount"),
+        F.col("running").cast("double").alias("balance")))
+
+
+def start_overdraft_alerts(stream: DataFrame, target: str, checkpoint: str, dedup_within: str | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
+    """Write one alert per counted record that takes a balance from >= 0 to < 0."""
+    before = F.col("running") - F.col("signed")
+    return _start_balances(stream, target, checkpoint, dedup_within, state_partitions, lambda run: run.filter(
+        (before >= 0) & (F.col("running") < 0)).select(
+            "part", "seq", "customer_id", F.col("running").cast("double").alias("balance")))
+
+
+def start_event_time_repair(stream: DataFrame, target: str, checkpoint: str, now: str = "2026-04-01 00:00:00",
+                            seq_range: int = SEQ_RANGE, state_partitions: int | None = None) -> StreamingQuery:
+    """Write every record's event time, carrying each log partition's last valid time."""
+    def work(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        last = (batch.filter(is_valid_time()).groupBy("part")
+                .agg(F.max_by("transaction_time", "seq").alias("last_valid")))
+        return repair_event_time(batch, now, seq_range, carried), last
+
+    rows = once_per_position(stream.select("part", "seq", "transaction_time"))
+    return _start(rows, target, checkpoint, "part int, last_valid timestamp", work, state_partitions)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +14,8 @@ from balancekeeper.runtime import job_dir
 from balancekeeper.sources import jdbc
 from balancekeeper.sources.files import write_once
 from balancekeeper.sources.messages import decode_transactions
-from balancekeeper.streaming.ordered import _balances_after
+from balancekeeper.sources.log import read_log
+from balancekeeper.streaming.ordered import RUNNING_SCHEMA, read_rows, start_running_balances
 
 T0 = dt.datetime(2026, 1, 5)
 
@@ -59,10 +59,18 @@ def test_corrupt_messages_are_rejected(spark, sf001):
     assert good.count() == 0
 
 
-def test_large_deposits_sum_exactly():
-    cents = np.full(10, 10 ** 18 - 1, np.int64)
-    after, doubles, end = _balances_after(0, cents)
-    assert end == 10 ** 19 - 10 and min(after) > 0 and doubles[-1] == (10 ** 19 - 10) / 100
+def test_large_deposits_sum_exactly(spark):
+    """Balances beyond 64-bit cents, within a micro-batch and carried into the next."""
+    amount, out = 10 ** 16 - 2, job_dir(spark, "large")
+    for half in range(2):
+        rows = [(0, i, T0 + dt.timedelta(seconds=i), "DEPOSIT", "a", float(amount), False, T0)
+                for i in range(half * 12, half * 12 + 12)]
+        spark.createDataFrame(rows, "part int, seq long, log_time timestamp, transaction_type string, customer_id string, "
+                                    "amount double, is_fraud boolean, transaction_time timestamp").coalesce(1).write.mode(
+                                        "append").parquet(f"{out}/log")
+        start_running_balances(read_log(spark, f"{out}/log", streaming=True), out, f"{out}/checkpoint").awaitTermination()
+    got = {r.seq: r.balance for r in read_rows(spark, out, RUNNING_SCHEMA).collect()}
+    assert got == {i: float(amount * (i + 1)) for i in range(24)}
 
 
 def test_serving_table_is_read_in_parallel(spark):
