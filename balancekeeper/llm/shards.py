@@ -50,14 +50,24 @@ def communication_matrix(parts: np.ndarray, bins: np.ndarray, seed: int) -> np.n
 
 
 def _hypergeometric(draw, good: int, bad: int, sample: int) -> int:
-    """A hypergeometric number, split in halves where numpy's limit of 10^9 is exceeded."""
+    """A hypergeometric number; beyond numpy's limit of 10^9 by inverting the distribution itself.
+
+    Only numbers within 12 standard deviations and 100 of the mean are listed; the others are
+    too rare for double precision.
+    """
     if bad == 0:
         return sample
     if good + bad < 10 ** 9:
         return int(draw.hypergeometric(good, bad, sample))
     mean = sample * good / (good + bad)
-    spread = (mean * bad / (good + bad) * (good + bad - sample) / (good + bad - 1)) ** 0.5
-    return int(min(max(round(draw.normal(mean, spread)), sample - bad, 0), good, sample))
+    reach = int(12 * (mean * bad / (good + bad) * (good + bad - sample) / (good + bad - 1)) ** 0.5) + 100
+    low, high = max(0, sample - bad, int(mean) - reach), min(good, sample, int(mean) + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    # Ratios of the probabilities of k + 1 and k.
+    steps = np.log((good - k) / (k + 1) * ((sample - k) / (bad - sample + k + 1)))
+    weight = np.concatenate(([0.0], np.cumsum(steps)))
+    upto = np.cumsum(np.exp(weight - weight.max()))
+    return low + int(np.searchsorted(upto, draw.random() * upto[-1], side="right"))
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 17, shard: str = "shard",

@@ -183,6 +183,17 @@ def test_shards_are_equal_and_gapless(docs):
     assert dealt.sum(0).tolist() == [6, 6, 5] and dealt.sum(1).tolist() == [5, 0, 12]
 
 
+def test_large_populations_are_drawn_from_the_hypergeometric_distribution():
+    """With a mean of 1 the numbers are nearly Poisson, far from a rounded normal distribution."""
+    draw = np.random.default_rng(4)
+    got = np.bincount([shards._hypergeometric(draw, 2 * 10 ** 6, 2 * 10 ** 9 - 2 * 10 ** 6, 1000) for _ in range(20000)],
+                      minlength=4) / 20000
+    assert np.abs(got[:4] - [0.3677, 0.3681, 0.1840, 0.0613]).max() < 0.015
+    assert shards._hypergeometric(draw, 5, 2 * 10 ** 9, 2 * 10 ** 9 + 5) == 5
+    dealt = shards.communication_matrix(np.array([10 ** 9, 7, 10 ** 9]), np.array([10 ** 9, 10 ** 9, 7]), 1)
+    assert dealt.sum(0).tolist() == [10 ** 9, 10 ** 9, 7] and dealt.sum(1).tolist() == [10 ** 9, 7, 10 ** 9]
+
+
 def encoded(name, end):
     from tokenizers import Tokenizer
     t = Tokenizer.from_file(tokenizer_file(name))
