@@ -74,11 +74,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def words(raw: np.ndarray, offsets: np.ndarray, letters_only: bool = False):
-    """Every word as (start, end, hash) arrays and the word offset of each document.
+def word_places(raw: np.ndarray, offsets: np.ndarray, letters_only: bool = False):
+    """Every word as (start, end) arrays, the word offset of each document, and which bytes lie in words.
 
-    Words are runs without white space; with ``letters_only`` they are runs of letters
-    and digits, compared without regard to the case of ASCII letters.
+    Words are runs without white space; with ``letters_only`` they are runs of letters and digits.
     """
     inside = _LETTER[raw] if letters_only else ~_SPACE[raw]
     first = np.zeros(len(raw) + 1, dtype=bool)
@@ -87,7 +86,20 @@ def words(raw: np.ndarray, offsets: np.ndarray, letters_only: bool = False):
     after = np.concatenate((inside[1:], [False])) if len(raw) else inside
     start = np.flatnonzero(inside & (~before | first[:-1]))
     end = np.flatnonzero(inside & (~after | first[1:])) + 1
-    at = np.searchsorted(start, offsets)
+    return start, end, np.searchsorted(start, offsets), inside
+
+
+def lower_case(raw: np.ndarray) -> np.ndarray:
+    """The bytes with ASCII letters in lower case."""
+    return _LOWER[raw]
+
+
+def words(raw: np.ndarray, offsets: np.ndarray, letters_only: bool = False):
+    """Every word as (start, end, hash) arrays and the word offset of each document.
+
+    See :func:`word_places`; with ``letters_only``, the case of ASCII letters doesn't count.
+    """
+    start, end, at, inside = word_places(raw, offsets, letters_only)
     if not len(start):
         return start, end, np.zeros(0, _U64), at
     size = end - start

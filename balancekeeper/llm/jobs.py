@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancekeeper.llm import (digest_index, mixing, near_copies, packing, repeated_bytes, repeated_lines,
-                               shards, token_files, toxicity, vector_links)
+from balancekeeper.llm import (digest_index, mixing, near_copies, packing, personal_data, repeated_bytes,
+                               repeated_lines, shards, source_terms, target_sampling, token_files, toxicity,
+                               vector_links)
 from balancekeeper.llm.tokens import tokenizer_file
 from balancekeeper.runtime import job_dir, table_path
 
@@ -103,3 +104,33 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of every document, with counts and a digest of the certain spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    certain = F.filter("spans", lambda s: s["certain"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *[count(kind) for kind in personal_data.KINDS],
+        F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: its distance from the other sources of its language, and its own typical terms."""
+    terms = source_terms.SourceTerms(_table(spark, data_dir, "documents"))
+    parts = [rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank")
+             for part, rows in (("pair", terms.source_distances()), ("term", terms.term_shares()))]
+    return parts[0].union(parts[1])
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark texts the likeliest."""
+    drawn = target_sampling.importance_draw(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long"))
