@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancekeeper.llm import (digest_index, mixing, near_copies, packing, personal_data, repeated_bytes,
-                               repeated_lines, shards, source_terms, target_sampling, token_files, toxicity,
+                               repeated_passages, shards, source_terms, target_sampling, token_files, toxicity,
                                vector_links)
 from balancekeeper.llm.tokens import tokenizer_file
 from balancekeeper.runtime import job_dir, table_path
@@ -93,9 +93,9 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.near_copies(_table(spark, data_dir, "documents"))
 
 
-def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier place of the corpus holds."""
-    return repeated_lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier place of the corpus holds."""
+    return repeated_passages.drop_repeated_passages(_table(spark, data_dir, "documents"))
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:

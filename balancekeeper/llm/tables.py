@@ -2,10 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from balancekeeper.runtime import job_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m"):
+    """Hand rows to Python workers in batches of at most ``size`` while jobs run in this block.
+
+    The session's own limit suits short rows; batches of long texts exist several times over,
+    in the executor and in its workers, and would take most of their memory.
+    """
+    before = spark.conf.get(BATCH_BYTES, None)
+    spark.conf.set(BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_BYTES)
+        else:
+            spark.conf.set(BATCH_BYTES, before)
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under ``spark.checkpoint.dir`` and read back.
@@ -14,5 +36,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     so that it broadcasts the table only where its files are small.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,7 +5,9 @@ without words, very long, in several scripts.
 """
 
 import collections
+import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from balancekeeper.llm import (digest_index, jobs, mixing, near_copies, packing, repeated_bytes, repeated_lines,
+from balancekeeper.llm import (digest_index, jobs, mixing, near_copies, packing, repeated_bytes, repeated_passages,
                                shards, token_files, toxicity, vector_links)
 from balancekeeper.llm.tokens import tokenizer_file
 from balancekeeper.runtime import job_dir
@@ -57,6 +59,28 @@ def test_repeated_bytes_match_brute_force(docs):
         assert row.n_bytes == len(raw) and sum(s.end - s.start for s in row.removed) == sum(gone)
 
 
+@pytest.mark.parametrize("rows", [1, 7, 10000])
+def test_runs_match_however_they_are_cut_into_batches(rows):
+    """Few buckets, identifiers and documents, so that groups cross the batches in every way."""
+    pick = random.Random(rows)
+    runs = sorted((pick.randrange(6), pick.randrange(4), pick.randrange(4), i) for i in range(300))
+    runs += [(9, 1, 3, 300), (9, 1, 3, 301), (9, 2, 3, 302)]
+    first, held = {}, collections.defaultdict(set)
+    for gram, mark, doc, _ in runs:
+        if first.setdefault((gram, mark), doc) == doc:
+            held[gram].add(doc)
+    expected = {(i, first[gram, mark] == doc) for gram, mark, doc, i in runs
+                if first[gram, mark] != doc or len(held[gram]) > 1}
+
+    def batch(part):
+        gram, mark, doc, low = zip(*part)
+        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array([x * 256 + 1 for x in low]), pa.array(gram), pa.array(mark)],
+                                          names=["key", "place", "gram", "mark"])
+    got = [(r["low"], r["open"]) for out in repeated_bytes._match_runs(batch(runs[i:i + rows]) for i in range(0, len(runs), rows))
+           for r in out.to_pylist()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
 def test_strings_whose_identifiers_share_32_bits_stay(spark):
     """Both texts begin with one phrase; the upper halves of their 64-bit identifiers are equal."""
     pair = ["gpuxb oebeuyppx fnufjhmhhmlmjbvsxapbgyisfunznoxdfv", "gpuxb oebeuyppx fnuffsgwvinoxebaxfqzfktozkhirnmkqo"]
@@ -152,8 +176,8 @@ def test_digest_index_keeps_earlier_batches(spark, docs):
     assert {r.doc_id for r in out.collect()} == {18, 901} | {i * 3 for i in range(7, len(texts()))}
 
 
-def test_repeated_lines_keep_the_first_place(docs):
-    got = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(docs).collect()}
+def test_repeated_passages_keep_the_first_place(docs):
+    got = {r.doc_id: r for r in repeated_passages.drop_repeated_passages(docs).collect()}
     base, line = texts()[0], words(2, 30)
     assert got[0].text == base and got[3].text == "" and got[9].text == line
     assert got[36].text == words(3, 40) and got[39].text == words(4, 40) + "\n"
@@ -161,14 +185,45 @@ def test_repeated_lines_keep_the_first_place(docs):
     assert got[12].text == "" and got[27].text == "one two"
 
 
-def test_short_lines_and_lines_without_spaces_are_compared(spark):
+def test_short_sentences_and_those_without_spaces_are_compared(spark):
     rows = ["Released under the MIT license.\n\nfirst", "second\n\nreleased under the  MIT license.",
-            "这是没有空格的一段文字。\nthird", "fourth\n这是没有空格的一段文字。"]
+            "这是没有空格的一段文字。\nthird", "fourth\n这是没有空格的一段文字。", "Version 1.5 is out! So it is.", "so it is."]
     df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
-    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(df).collect()}
-    assert got == {0: rows[0], 1: "second\n\n", 2: rows[2], 3: "fourth\n"}
-    longer = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(df, least_words=6).collect()}
-    assert longer == dict(enumerate(rows))
+    got = {r.doc_id: r.text for r in repeated_passages.drop_repeated_passages(df, least_words=1).collect()}
+    assert got == {0: rows[0], 1: "second\n\n", 2: rows[2], 3: "fourth\n", 4: rows[4], 5: ""}
+    listed = {r.doc_id: r for r in repeated_passages.drop_repeated_passages(df).collect()}
+    assert {k: r.text for k, r in listed.items()} == dict(enumerate(rows)) and not any(r.removed for r in listed.values())
+    assert [(s.start, s.end) for s in listed[1].short_repeats] == [(8, len(rows[1]))]
+
+
+def test_repeated_passages_match_brute_force(spark):
+    """Documents drawn from few sentences, so that many repeat in runs of different lengths."""
+    pick = random.Random(11)
+    pool = [f"{words(i, pick.randint(1, 14))}{pick.choice(['. ', '! ', '.  ', chr(10)])}" for i in range(60)]
+    rows = []
+    for i in range(60):
+        start = pick.randrange(60)
+        rows.append((i, "".join(pool[start:start + pick.randint(0, 9)] + [f"own {i}. "] + pick.sample(pool, pick.randint(0, 4)))))
+    got = {r.doc_id: r for r in repeated_passages.drop_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
+    seen, n_removed = set(), 0
+    for i, text in rows:
+        units, at = [], 0
+        for unit in re.findall(r"[^.!\n]*[.!\n]\s*|[^.!\n]+$", text):
+            plain = " ".join(unit.lower().split())
+            units.append((at, at + len(unit), plain in seen, len(unit.split())))
+            seen.add(plain)
+            at += len(unit)
+        gone, listed = [], []
+        for again, run in itertools.groupby(units, key=lambda u: u[2]):
+            run = list(run)
+            if again:
+                (gone if sum(u[3] for u in run) >= 30 else listed).append((run[0][0], run[-1][1]))
+        assert [(s.start, s.end) for s in got[i].removed] == gone
+        assert [(s.start, s.end) for s in got[i].short_repeats] == listed
+        assert got[i].text == "".join(c for k, c in enumerate(text) if not any(a <= k < b for a, b in gone))
+        n_removed += len(gone)
+    assert n_removed > 10
 
 
 def test_shards_are_equal_and_gapless(docs):
@@ -255,7 +310,7 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
 
 
 @pytest.mark.parametrize("operator", [
-    near_copies.near_copies, repeated_bytes.drop_repeated_bytes, repeated_lines.drop_repeated_lines,
+    near_copies.near_copies, repeated_bytes.drop_repeated_bytes, repeated_passages.drop_repeated_passages,
     shards.shuffle_into_shards, near_copies.drop_near_copies,
     lambda d: digest_index.drop_exact_copies(d, jobs.new_digest_index(d.sparkSession)),
     lambda d: packing.pack_documents(d, tokenizer_file("word_bpe_49k.json"), 1)])
