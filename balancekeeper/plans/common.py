@@ -15,6 +15,9 @@ _SCHEMAS = {
     "accounts": S.ACCOUNT,
     "posting_schedule": S.POSTING_STEP,
     "writer_schemas": S.WRITER_SCHEMA,
+    "writer_schemas_next": S.WRITER_SCHEMA,
+    "txn_backlog": S.MESSAGE,
+    "balance_runs": S.BALANCE_UPDATE,
 }
 
 
@@ -23,5 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def batch_number(batch_id: int | None, out: str | None) -> int:
+    """The number of a batch; only a job with a folder of its own may leave it out."""
+    if batch_id is None and out is not None:
+        raise ValueError("give each batch in a kept folder its own batch_id")
+    return int(batch_id or 0)
+
+
 def txn_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_log")

@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from balancekeeper.functions import audit_line, is_valid, is_well_formed
 from balancekeeper.operators import audits, fraud, statements, stats
@@ -16,9 +17,10 @@ from balancekeeper.operators.fold import ordered_fold
 from balancekeeper.operators.records import one_per_position
 from balancekeeper.operators.running import overdraft_episodes as _overdraft_episodes
 from balancekeeper.operators.running import running_balances as _running_balances
-from balancekeeper.plans.common import read_table, txn_log
-from balancekeeper.runtime import job_dir
-from balancekeeper.sources.files import write_once
+from balancekeeper.plans.common import batch_number, read_table, txn_log
+from balancekeeper.runtime import job_dir, table_path
+from balancekeeper.schema import LOG_RECORD
+from balancekeeper.sources.files import extent, write_once
 from balancekeeper.sources.tables import apply_batch, current_version, next_version
 from balancekeeper.sources.log import archive_by_partition, read_archive
 
@@ -171,9 +173,16 @@ def audit_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write conformed and quarantined records as two folders in one pass; return the quarantine."""
+    """Write conformed and quarantined records as two folders in one pass; return the quarantine.
+
+    The file's own columns are checked first: one that lacks a required column fails before any
+    job starts, and absent amounts and fraud flags take their defaults.
+    """
+    path = table_path(data_dir, "txn_log")
+    held = set(spark.read.parquet(path).columns)
+    log = spark.read.schema(T.StructType([f for f in LOG_RECORD.fields if f.name in held])).parquet(path)
     outcome = F.when(F.col("reason").isNull(), "conformed").otherwise("quarantined")
-    records = with_reason(txn_log(spark, data_dir)).withColumn("outcome", outcome)
+    records = with_reason(log).withColumn("outcome", outcome)
     out = job_dir(spark, "conform")
     records.write.partitionBy("outcome").parquet(out)
     return (spark.read.schema(records.schema).parquet(out)
@@ -189,12 +198,15 @@ def split_fraud_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(labelled.schema).parquet(out).select("part", "seq", F.col("branch").cast("int"))
 
 
-def archive_log_by_partition(spark: SparkSession, data_dir: str, batch_id: int = 0,
+def archive_log_by_partition(spark: SparkSession, data_dir: str, batch_id: int | None = None,
                              out: str | None = None) -> DataFrame:
-    """Archive the log, one folder per log partition, compressed, safe to retry."""
-    src = txn_log(spark, data_dir)
+    """Archive the log, one folder per log partition, compressed, safe to retry.
+
+    A further batch in the same folder ``out`` adds what the log has gained since.
+    """
+    batch_id, source = batch_number(batch_id, out), extent(spark, table_path(data_dir, "txn_log"))
     out = out or job_dir(spark, "archive")
-    archive_by_partition(src, out, batch_id, source=data_dir)
+    archive_by_partition(txn_log(spark, data_dir), out, batch_id, source=source)
     return read_archive(spark, out)
 
 
@@ -206,7 +218,7 @@ def merged_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("n_rows") >= 2))
 
 
-def apply_transactions_to_table(spark: SparkSession, data_dir: str, batch_id: int = 0,
+def apply_transactions_to_table(spark: SparkSession, data_dir: str, batch_id: int | None = None,
                                 out: str | None = None) -> DataFrame:
     """Merge the log's net clean amounts into the stored balance table.
 
@@ -215,10 +227,10 @@ def apply_transactions_to_table(spark: SparkSession, data_dir: str, batch_id: in
     whose version exists already is a no-op, so a rerun never adds the same
     batch twice.
     """
+    batch_id, source = batch_number(batch_id, out), extent(spark, table_path(data_dir, "txn_log"))
     prior = read_table(spark, data_dir, "serving_balances")
     target = out or job_dir(spark, "balance_table")
-    src = txn_log(spark, data_dir)
-    apply_batch(spark, target, prior, src, batch_id)
+    apply_batch(spark, target, prior, txn_log(spark, data_dir), batch_id, source)
     return current_version(spark, target)
 
 

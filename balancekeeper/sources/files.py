@@ -1,13 +1,17 @@
 """Write-once batch folders: the idempotent file sink of the jobs.
 
-A folder with ``_SUCCESS`` is a complete batch: writing the same batch again is a
-no-op, which makes retries and repeated runs harmless. A write that failed before
-its commit leaves a folder without data, which the retry fills. One that crashed
-while committing leaves some files; that is reported, never cleaned up here.
+Every attempt to write a batch fills a new hidden folder, which readers skip, and takes the
+batch's name only when it is complete. So a crash at any moment leaves either no batch or a
+whole one, and the next attempt needs no repair. A complete batch is never written again:
+that makes retries and repeated runs harmless. The name is taken by a rename, which is one step
+on HDFS and on local disks; on an object store, use a file system layer that offers the same.
 """
 
 from __future__ import annotations
 
+import uuid
+from typing import Callable
+
 from pyspark.sql import DataFrameWriter, SparkSession
 
 
@@ -22,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    fs, p = _fs(spark, path)
+    return sorted(x.getPath().getName() for x in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (not a folder) on its file system."""
     fs, p = _fs(spark, path)
@@ -33,18 +43,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """Whether committed files lie in the folder, besides a failed write's temporary ones."""
-    fs, p = _fs(spark, path)
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        below = files.next().getPath().toString().split(p.getName(), 1)[-1]
-        if not any(part.startswith(("_", ".")) for part in below.split("/") if part):
-            return True
-    return False
-
-
-def _read(spark: SparkSession, path: str) -> str | None:
+def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is none."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -56,27 +55,49 @@ def _read(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def extent(spark: SparkSession, *paths: str) -> str:
+    """Names of the inputs with their numbers of files and bytes, which change when an input grows."""
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        size = fs.getContentSummary(p)
+        found.append(f"{path} ({size.getFileCount()} files, {size.getLength()} bytes)")
+    return ", ".join(found)
+
+
 def write_once(spark: SparkSession, writer: DataFrameWriter, path: str, fmt: str = "parquet",
-               source: str | None = None) -> bool:
+               source: str | None = None, notes: Callable[[str], dict[str, str]] | None = None) -> bool:
     """Write a batch folder unless it is already complete; returns whether it wrote.
 
     ``writer`` is a configured ``df.write`` (options, partitioning); the mode is set here.
-    A folder that a failed write left without data is written again. With ``source``, the
-    batch remembers where it came from, and a completed batch from elsewhere is an error
-    instead of being taken for a repetition.
+    With ``source``, the batch remembers where it came from, and a completed batch from elsewhere
+    or of unknown origin is an error instead of being taken for a repetition. ``notes`` gets the
+    folder of the written data and returns small texts to keep beside it, see :func:`read_note`.
     """
-    name = f"{path.rstrip('/')}/_source"
+    path = path.rstrip("/")
     if is_complete(spark, path):
-        known = _read(spark, name)
-        if source is not None and known is not None and known != source:
+        known = read_note(spark, f"{path}/_source")
+        if source is not None and known != source:
             raise ValueError(f"{path} already holds a batch of {known}, not of {source}")
         return False
-    if exists(spark, path) and _has_data(spark, path):
-        raise FileExistsError(f"{path} holds part of a batch; move it away before writing again")
-    writer.mode("append").format(fmt).save(path)
-    if source is not None:
-        fs, p = _fs(spark, name)
-        out = fs.create(p, True)
-        out.write(bytearray(source.encode()))
-        out.close()
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists, but is no complete batch")
+    parent, name = path.rsplit("/", 1)
+    attempt = f"{parent}/_attempt-{name.split('=')[-1]}-{uuid.uuid4().hex[:12]}"
+    writer.mode("errorifexists").format(fmt).save(attempt)
+    kept = {**(notes(attempt) if notes else {}), **({"source": source} if source is not None else {})}
+    for note, text in kept.items():
+        _write_note(spark, f"{attempt}/_{note}", text)
+    fs, new = _fs(spark, attempt)
+    if exists(spark, path) or not fs.rename(new, _fs(spark, path)[1]):
+        raise FileExistsError(f"{path} was written by another job at the same time")
     return True

@@ -25,7 +25,7 @@ from balancekeeper.operators.balances import latest_by_key
 from balancekeeper.operators.running import prefix_sum
 from balancekeeper.runtime import stream_settings
 from balancekeeper.sources.files import exists, write_once
-from balancekeeper.streaming.balances import once_per_position
+from balancekeeper.streaming.balances import computed, once_per_position
 
 RUNNING_SCHEMA = ("part int, seq long, customer_id string, log_time timestamp, "
                   "signed_amount double, balance double")
@@ -55,8 +55,7 @@ def _start(stream: DataFrame, target: str, checkpoint: str, schema: str,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark, folder = batch.sparkSession, f"{target}/carried"
-        batch = batch.persist()
-        try:
+        with computed(batch) as batch:
             carried = _carried_before(spark, folder, batch_id, key, value, schema)
             rows, changed = work(batch, carried)
             if batch_id % FULL_EVERY == 0:
@@ -64,8 +63,6 @@ def _start(stream: DataFrame, target: str, checkpoint: str, schema: str,
                     carried.withColumn("_new", F.lit(0))), key, ["_new"], [value])
             write_once(spark, rows.write, f"{target}/rows/batch_id={int(batch_id)}", source=checkpoint)
             write_once(spark, changed.write, f"{folder}/batch_id={int(batch_id)}", source=checkpoint)
-        finally:
-            batch.unpersist()
 
     writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(publish).trigger(availableNow=True))
