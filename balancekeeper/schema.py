@@ -40,6 +40,16 @@ MESSAGE = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
+# A balance message with its place in the run of the balance job that wrote it.
+BALANCE_UPDATE = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("log_until", T.TimestampType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 WRITER_SCHEMA = T.StructType([
     T.StructField("schema_id", T.IntegerType()),
     T.StructField("subject", T.StringType()),

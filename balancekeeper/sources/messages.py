@@ -84,7 +84,7 @@ _ARROW_FIELDS = [("transaction_type", pa.string()), ("customer_id", pa.string())
                  ("amount", pa.float64()), ("is_fraud", pa.bool_()), ("transaction_time", pa.int64())]
 
 
-def _arrow_decoder(codecs):
+def _arrow_decoder(codecs, fields):
     """A ``mapInArrow`` function: append decoded fields and ``_ok`` to each batch."""
     def decode(batches):
         for batch in batches:
@@ -92,20 +92,22 @@ def _arrow_decoder(codecs):
             header = batch.column("_header")
             ids = np.where(pd.isna(sid), -1, np.nan_to_num(sid, nan=-1)).astype(np.int64)
             ids[~np.asarray(header.is_null().to_numpy(zero_copy_only=False), dtype=bool)] = -1
-            cols, ok = decode_column(batch.column("value"), ids, codecs, _ARROW_FIELDS)
-            arrays = list(batch.columns) + [cols[n] for n, _ in _ARROW_FIELDS] + [pa.array(ok)]
-            names = list(batch.schema.names) + [n for n, _ in _ARROW_FIELDS] + ["_ok"]
+            cols, ok = decode_column(batch.column("value"), ids, codecs, fields)
+            arrays = list(batch.columns) + [cols[n] for n, _ in fields] + [pa.array(ok)]
+            names = list(batch.schema.names) + [n for n, _ in fields] + ["_ok"]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
     return decode
 
 
-def decode_messages(messages: DataFrame, registry: Registry, subject: Column | None = None) -> DataFrame:
+def decode_messages(messages: DataFrame, registry: Registry, subject: Column | None = None,
+                    counts: tuple = ()) -> DataFrame:
     """All messages with ``reason`` (null when readable) and the decoded fields.
 
     Reasons, first match wins: ``null_value``; ``bad_magic`` (first byte not 0
     or fewer than 5 bytes); ``unknown_schema`` (ID not registered for the
     subject); ``bad_body`` (body incomplete, bad enum index, invalid UTF-8).
-    Trailing bytes after a complete body are ignored.
+    Trailing bytes after a complete body are ignored. ``counts`` names further fields of the
+    record, all of type long.
     """
     subj = subject if subject is not None else F.concat(F.col("topic"), F.lit("-value"))
     v = F.col("value")
@@ -116,11 +118,13 @@ def decode_messages(messages: DataFrame, registry: Registry, subject: Column | N
                     F.lit("unknown_schema")))
     staged = messages.withColumn("_sid", sid).withColumn("_header", header)
     out_schema = T.StructType(list(staged.schema.fields) + list(DECODED.fields[:-1])
+                              + [T.StructField(c, T.LongType()) for c in counts]
                               + [T.StructField("_ok", T.BooleanType())])
-    decoded = staged.mapInArrow(_arrow_decoder(registry.codecs), out_schema)
+    decoded = staged.mapInArrow(_arrow_decoder(registry.codecs, [*_ARROW_FIELDS, *((c, pa.int64()) for c in counts)]),
+                                out_schema)
     reason = F.coalesce(F.col("_header"), F.when(~F.col("_ok"), F.lit("bad_body")))
     return (decoded.withColumn("reason", reason)
-            .select(*messages.columns, "reason", *_FIELDS))
+            .select(*messages.columns, "reason", *_FIELDS, *counts))
 
 
 def decode_outcomes(messages: DataFrame, registry: Registry) -> DataFrame:
@@ -179,11 +183,13 @@ def _arrow_encoder(schema_id_value: int, fields):
 def encode_transactions(df: DataFrame, registry: Registry, subject: str) -> DataFrame:
     """Add ``value``: each well-formed transaction framed with the subject's latest schema.
 
-    Rows must have all five fields and a known type (see ``is_well_formed``).
+    Rows must have all five fields and a known type (see ``is_well_formed``). Times may also
+    be epoch milliseconds, which reach further than timestamps.
     """
     sid = registry.latest_id(subject)
     writer, _ = registry.codecs[sid]
-    staged = df.withColumn("_ms", F.unix_millis(F.col("transaction_time")))
+    time = F.col("transaction_time")
+    staged = df.withColumn("_ms", time if df.schema["transaction_time"].dataType == T.LongType() else F.unix_millis(time))
     out_schema = T.StructType([f for f in df.schema.fields] + [T.StructField("value", T.BinaryType())])
     return staged.mapInArrow(_arrow_encoder(sid, writer), out_schema)
 

@@ -67,8 +67,8 @@ def decode(buf, schemas: dict, subject_ids: set):
     return None, rec
 
 
-def registry(data_dir: str):
-    reg = pd.read_parquet(f"{data_dir}/writer_schemas.parquet")
+def registry(data_dir: str, name: str = "writer_schemas"):
+    reg = pd.read_parquet(f"{data_dir}/{name}.parquet")
     schemas, subjects = {}, {}
     for r in reg.itertuples():
         doc = json.loads(r.schema_text)
