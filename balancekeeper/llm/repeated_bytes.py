@@ -36,9 +36,8 @@ from balancekeeper.llm.buffers import mix, ranges, slices, text_bytes
 from balancekeeper.llm.tables import written
 
 LENGTH, GRAM = 50, 20
-# Text bytes whose runs a task sorts together, and open runs of a bucket that are refined
-# together; larger buckets are split by window.
-SORTED_BYTES, WIDE = 16 << 20, 2048
+# Open runs of a bucket that are refined together; larger buckets are split by window.
+WIDE = 2048
 _U64 = np.uint64
 _A, _B = _U64(0x9E3779B97F4A7C15), _U64(0xC2B2AE3D27D4EB4F)
 
@@ -99,66 +98,73 @@ def _heads(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
 
 
-def _bucket_runs(parts: int):
-    """Runs of windows, dealt to parts by bucket: one row of arrays per part."""
-    def run(batches):
-        for batch in slices(batches, "text"):
-            raw, offsets = text_bytes(batch.column("text"))
-            doc, low, count, gram, mark = window_runs(raw, offsets)
-            key, text_hash = batch.column("id").field("key"), batch.column("id").field("hash")
-            rank = _ranks(key, text_hash.to_numpy())[doc]
-            # The smallest document stands for a run here; the others are settled already.
-            order, head = _heads(rank, mark, gram)
-            settled = np.zeros(len(order), bool)
-            settled[order] = rank[order] > rank[order][head]
-            part = np.where(settled, doc, (gram >> _U64(32)).astype(np.int64)) % parts
-            by_part = np.argsort(part, kind="stable")
-            at = pa.array(np.searchsorted(part[by_part], np.arange(parts + 1)).astype(np.int32))
-            owner = pa.array(doc[by_part])
-            columns = {"key": key.take(owner), "hash": text_hash.take(owner),
-                       "low": pa.array((low - offsets[doc])[by_part].astype(np.int32)),
-                       "count": pa.array(np.where(settled, -count, count)[by_part].astype(np.int8)),
-                       "gram": pa.array(gram[by_part].view(np.int64)),
-                       "mark": pa.array(mark[by_part].view(np.int64))}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(parts, dtype=np.int32)), *(pa.ListArray.from_arrays(at, x) for x in columns.values())],
-                names=["part", *columns])
-    return run
-
-
-def _match_runs(table: pa.Table) -> pa.Table:
-    """Of one part's runs, those that an earlier document has and those to refine (``open``)."""
-    table = pa.table({n: table[n].combine_chunks().flatten() if table[n].num_chunks < 2
-                      else pa.concat_arrays([c.flatten() for c in table[n].chunks])
-                      for n in table.column_names if n != "part"})
-    flat = {n: table[n].combine_chunks() for n in table.column_names}
-    flat = {n: x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for n, x in flat.items()}
-    rank = _ranks(flat["key"], flat["hash"].to_numpy())
-    count, gram, mark = (flat[n].to_numpy() for n in ("count", "gram", "mark"))
-    settled = count < 0
-    # Settled runs need no comparison; alone in a bucket of their own they are out of the way.
-    order, head = _heads(rank, mark, gram, settled)
-    g, m, r, s = gram[order], mark[order], rank[order], settled[order]
-    matched = (r > r[head]) | s
-    new = np.ones(len(order), bool)
-    new[1:] = (g[1:] != g[:-1]) | (s[1:] != s[:-1])
-    at = np.flatnonzero(new)
-    if not len(at):
-        return _run_rows(flat, order, matched, matched)
-    bucket = np.cumsum(new) - 1
-    shared = (np.minimum.reduceat(r, at) < np.maximum.reduceat(r, at))[bucket]
-    several = (np.minimum.reduceat(m, at) < np.maximum.reduceat(m, at))[bucket]
-    opened = ~matched & shared & several
-    wide = np.bincount(bucket, weights=opened)[bucket] > WIDE
-    keep = matched | opened
-    return _run_rows(flat, order[keep], opened[keep], wide[keep])
-
-
-def _run_rows(flat: dict, rows: np.ndarray, opened: np.ndarray, wide: np.ndarray) -> pa.Table:
-    pick = {n: x.take(pa.array(rows)) for n, x in flat.items()}
-    return pa.table({"key": pick["key"], "hash": pick["hash"], "low": pick["low"],
-                     "count": pa.array(np.abs(pick["count"].to_numpy().astype(np.int32))),
-                     "gram": pick["gram"], "open": pa.array(opened), "wide": pa.array(opened & wide)})
+def _bucket_runs(batches):
+    """Runs of windows with their buckets.
+
+    ``place`` is 256 times the first window plus the number of windows, which is negative for
+    runs that an earlier document of the slice has. One short row for each run keeps the shuffle small.
+    """
+    for batch in slices(batches, "text"):
+        raw, offsets = text_bytes(batch.column("text"))
+        doc, low, count, gram, mark = window_runs(raw, offsets)
+        rank = _ranks(batch.column("id").field("key"), batch.column("id").field("hash").to_numpy())[doc]
+        # The smallest document stands for a run here; the others are settled already.
+        order, head = _heads(rank, mark, gram)
+        settled = np.zeros(len(order), bool)
+        settled[order] = rank[order] > rank[order][head]
+        # They need no comparison, so each gets a bucket of its own, which spreads a frequent run over all tasks.
+        gram = np.where(settled, mix(gram + np.arange(len(gram), dtype=_U64)), gram)
+        owner = pa.array(doc)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").field("key").take(owner), batch.column("id").field("hash").take(owner),
+             pa.array((low - offsets[doc]) * 256 + np.where(settled, -count, count)),
+             pa.array(gram.view(np.int64)), pa.array(mark.view(np.int64))], names=["key", "hash", "place", "gram", "mark"])
+
+
+def _match_runs(batches):
+    """Runs that an earlier document has and those to refine (``open``); rows come by bucket, identifier and document.
+
+    A bucket is to be refined once runs of two documents are left in it. Until then its runs wait,
+    which are those of a single document; afterwards three rows stand for all that came before.
+    """
+    held, told = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        n = batch.num_rows
+        place, gram, mark = (batch.column(c).to_numpy() for c in ("place", "gram", "mark"))
+        low = (place + 128) // 256
+        count, number = place - low * 256, np.arange(n)
+        document = [c for c in ("key", "hash") if c in batch.schema.names]
+
+        def other_document(rows: np.ndarray) -> np.ndarray:
+            rows = pa.array(rows)
+            return np.logical_or.reduce([pc.not_equal(batch.column(c), batch.column(c).take(rows)).to_numpy(
+                zero_copy_only=False) for c in document])
+
+        new = np.ones(n, bool)
+        new[1:] = gram[1:] != gram[:-1]
+        bucket = np.cumsum(new) - 1
+        first = np.flatnonzero(new)[bucket]
+        new[1:] |= mark[1:] != mark[:-1]
+        matched = other_document(np.maximum.accumulate(np.where(new, number, 0))) | (count < 0)
+        further = ~matched & other_document(first)
+        opened = ~matched & (np.bincount(bucket, weights=further) > 0)[bucket]
+        fresh = number >= told
+        rows = np.flatnonzero((matched | opened) & fresh)
+        picked = pa.array(rows)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c).take(picked) for c in document), pa.array(low[rows].astype(np.int32)),
+             pa.array(np.abs(count[rows]).astype(np.int32)), batch.column("gram").take(picked), pa.array(opened[rows])],
+            names=[*document, "low", "count", "gram", "open"])
+        last = np.flatnonzero((bucket == bucket[-1]) & ~matched)
+        told = 0
+        if len(last) and opened[last[0]]:  # a run of each of two documents, and the one that later runs may repeat
+            last = np.unique([last[0], last[further[last]][0], np.flatnonzero(new)[-1]])
+            told = len(last)
+        held = batch.take(pa.array(last, pa.int64()))
 
 
 def _open_strings(batches):
@@ -257,16 +263,19 @@ def drop_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text"
     unique = docs.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").isEmpty()
     text_hash = F.lit(0).cast("long") if unique else F.xxhash64(whole)
     rows = docs.select(F.struct(F.col(key).alias("key"), text_hash.alias("hash")).alias("id"), whole.alias("text"))
-    key_kind, id_kind = docs.schema[key].dataType.simpleString(), rows.schema["id"].dataType.simpleString()
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(total // SORTED_BYTES) + 1
+    id_kind = rows.schema["id"].dataType.simpleString()
+    document = [f"key {docs.schema[key].dataType.simpleString()}", "hash bigint"][:1 if unique else 2]
+    names = [d.split()[0] for d in document]
     dealt = rows.filter("id.key is not null").mapInArrow(
-        _bucket_runs(parts), f"part int, key array<{key_kind}>, hash array<bigint>, low array<int>, "
-        "count array<tinyint>, gram array<bigint>, mark array<bigint>")
-    runs = written(dealt.groupBy("part").applyInArrow(
-        _match_runs, f"key {key_kind}, hash bigint, low int, count int, gram bigint, open boolean, wide boolean")
-        .withColumn("id", F.struct("key", "hash")).drop("key", "hash"), "window-runs")
-    opened = (runs.filter("open").groupBy("id")
+        _bucket_runs, f"key {docs.schema[key].dataType.simpleString()}, hash bigint, place bigint, gram bigint, mark bigint")
+    runs = written(dealt.select(*names, "place", "gram", "mark").repartition("gram")
+                   .sortWithinPartitions("gram", "mark", *names).mapInArrow(
+        _match_runs, f"{', '.join(document)}, low int, count int, gram bigint, open boolean"), "window-runs")
+    runs = runs.select(F.struct("key", F.lit(0).cast("long").alias("hash") if unique else "hash").alias("id"),
+                       "low", "count", "gram", "open")
+    wide = (runs.filter("open").groupBy("gram").count().filter(F.col("count") > WIDE)
+            .select("gram", F.lit(True).alias("wide")))
+    opened = (runs.filter("open").join(wide, "gram", "left").withColumn("wide", F.coalesce("wide", F.lit(False))).groupBy("id")
               .agg(F.collect_list(F.struct("low", "count", "gram", "wide")).alias("runs")))
     strings = (rows.join(opened, "id").select("id", "text", "runs")
                .mapInArrow(_open_strings, f"bucket bigint, id {id_kind}, low int, data binary"))
