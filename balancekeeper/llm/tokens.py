@@ -46,15 +46,15 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.pool, self.at = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, new: pa.Array) -> None:
         """Encode new words, each with a space before it, and add them to the pool."""
-        between = " " + _MARK
+        words, between = new.to_numpy(zero_copy_only=False).tolist(), " " + _MARK
         calls = [f" {(between + ' ').join(words[i:i + _WORDS_PER_CALL])}{between}"
                  for i in range(0, len(words), _WORDS_PER_CALL)]
         flat = np.concatenate([np.array(x, np.int32) for x in self._ids(calls)])
@@ -62,7 +62,7 @@ class Encoder:
         keep = np.ones(len(flat), bool)
         keep[(last[:, None] - np.arange(len(self.mark))).ravel()] = False
         end = last + 1 - len(self.mark) * np.arange(1, len(last) + 1)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.known = pa.concat_arrays([self.known, new])
         self.at = np.concatenate((self.at, self.at[-1] + end))
         self.pool = np.concatenate((self.pool, flat[keep]))
 
@@ -75,15 +75,14 @@ class Encoder:
         pieces = pc.split_pattern(pc.if_else(whole, "", column), " ")
         count = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
         flat = pieces.flatten().dictionary_encode()
-        words = flat.dictionary.to_pylist()
         if len(self.known) > self.remembered:
             self._forget()
-        found = list(map(self.known.get, words))
-        new = [w for w, i in zip(words, found) if i is None]
-        if new:
-            self._learn(new)
-            found = list(map(self.known.get, words))
-        which = np.array(found, np.int64)[flat.indices.to_numpy()]
+        found = pc.index_in(flat.dictionary, value_set=self.known)
+        place, new = pc.fill_null(found, -1).to_numpy().astype(np.int64), pc.is_null(found)
+        if found.null_count:
+            place[place < 0] = len(self.known) + np.arange(found.null_count)
+            self._learn(flat.dictionary.filter(new))
+        which = place[flat.indices.to_numpy()]
         # A text's first word has no space before it, so it is encoded by itself, as are
         # whole texts that cannot be cut.
         heads = self._ids(pc.if_else(whole, column, pc.list_element(pieces, 0)).to_pylist())
