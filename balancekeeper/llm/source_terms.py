@@ -75,13 +75,17 @@ def term_counts(docs: DataFrame, least_documents: int = 3, text: str = "text") -
         "chunks")
     terms = chunks.select("chunk").distinct().select(
         "chunk", F.explode(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))).alias("term"))
-    found = written(chunks.join(terms, "chunk").groupBy("lang", "source", "term", "low", "high").agg(
+    # Where a chunk alone stands in enough documents, their rows needn't be told apart.
+    rare = F.col("docs") < least_documents
+    found = written(chunks.join(terms, "chunk").groupBy(
+        "lang", "source", "term", F.when(rare, F.col("low")).alias("low"), F.when(rare, F.col("high")).alias("high")).agg(
         F.sum("n").alias("n"), F.max("docs").alias("docs")), "terms")
-    by_lang = found.groupBy("lang", "term").agg(F.max("docs").alias("most"), F.sum("docs").alias("sum"))
-    sure = by_lang.filter(F.col("most") >= least_documents).select("lang", "term")
+    able = written(found.groupBy("lang", "term").agg(F.max("docs").alias("most"), F.sum("docs").alias("sum"))
+                   .filter(F.col("sum") >= least_documents).select("lang", "term", "most"), "frequent-terms")
+    is_sure = F.col("most") >= least_documents
+    sure, unsure = able.filter(is_sure).select("lang", "term"), able.filter(~is_sure).select("lang", "term")
     # Rows that hold a term in several chunks were counted for each; only these terms need their rows compared.
-    unsure = by_lang.filter((F.col("most") < least_documents) & (F.col("sum") >= least_documents))
-    enough = (found.join(unsure.select("lang", "term"), ["lang", "term"], "left_semi")
+    enough = (found.join(unsure, ["lang", "term"], "left_semi")
               .select("lang", "term", F.explode(F.array("low", "high")).alias("row")).distinct()
               .groupBy("lang", "term").count().filter(F.col("count") >= least_documents).select("lang", "term"))
     return (found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
@@ -90,9 +94,11 @@ def term_counts(docs: DataFrame, least_documents: int = 3, text: str = "text") -
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
     """1 + floor(10^9 (count + 1) / (total + terms)), in whole numbers of any size."""
-    top = (count + 1).cast("decimal(20,0)") * F.lit(PARTS).cast("decimal(10,0)")
-    below = F.nullif((total + terms).cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
-    return F.call_function("div", top, below) + 1
+    def divided(kind: str) -> Column:
+        below = F.nullif((total + terms).cast(kind), F.lit(0).cast(kind))
+        return F.call_function("div", (count + 1).cast(kind) * F.lit(PARTS).cast(kind), below)
+    # Larger counts overflow 64 bits; decimals are exact too, but slow.
+    return F.when(count < 9_000_000_000, divided("bigint")).otherwise(divided("decimal(19,0)")) + 1
 
 
 def _gap(p: Column, q: Column) -> Column:
@@ -101,27 +107,30 @@ def _gap(p: Column, q: Column) -> Column:
 
 
 class SourceTerms:
-    """Counts of a corpus, from which both reports follow."""
+    """Counts of a corpus, from which both reports follow.
+
+    Every kept term is one row with its count in each source, so comparing the sources of a
+    term takes no join. The row grows with the number of sources, not with the corpus.
+    """
 
     def __init__(self, docs: DataFrame, least_documents: int = 3, text: str = "text"):
-        self.counts = written(term_counts(docs, least_documents, text), "term-counts")
-        by_lang = self.counts.groupBy("lang", "term").agg(F.sum("n").alias("all_n"))
-        self.langs = by_lang.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("all_n").alias("all_total"))
-        self.by_lang = by_lang.join(self.langs, "lang").select(
-            "lang", "term", _share(F.col("all_n"), F.col("all_total"), F.col("terms")).alias("q"))
-        own = self.counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("held"))
+        self.terms = written(term_counts(docs, least_documents, text).groupBy("lang", "term").agg(
+            F.collect_list(F.struct("source", "n")).alias("by_source"), F.sum("n").alias("all_n")), "kept-terms")
+        langs = self.terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("all_n").alias("all_total"))
+        own = (self.terms.select("lang", F.inline("by_source")).groupBy("lang", "source")
+               .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("held")))
         groups = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
         zero = F.lit(0).cast("long")
-        groups = groups.join(own, ["lang", "source"], "left").join(self.langs, "lang", "left").select(
-            "lang", "source", *[F.coalesce(c, zero).alias(c) for c in ("total", "held", "terms")])
+        groups = groups.join(own, ["lang", "source"], "left").join(langs, "lang", "left").select(
+            "lang", "source", *[F.coalesce(c, zero).alias(c) for c in ("total", "held", "terms", "all_total")])
         self.groups = written(groups.withColumn("p0", F.coalesce(_share(zero, F.col("total"), F.col("terms")), F.lit(1))),
                               "term-groups")
-        self.shares = self.counts.join(self.groups, ["lang", "source"]).select(
-            "lang", "source", "term", _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"), "p0")
+        self.shares = self.terms.select("lang", "term", "all_n", "by_source", F.inline("by_source")).join(
+            self.groups, ["lang", "source"]).withColumn("p", _share(F.col("n"), F.col("total"), F.col("terms")))
 
     def term_shares(self, most: int | None = 200) -> DataFrame:
         """(lang, source, item, value, rank): terms with a greater share in the source than in its language."""
-        terms = (self.shares.join(self.by_lang, ["lang", "term"]).filter("p > q")
+        terms = (self.shares.withColumn("q", _share(F.col("all_n"), F.col("all_total"), F.col("terms"))).filter("p > q")
                  .select("lang", "source", F.col("term").alias("item"), _gap(F.col("p"), F.col("q")).alias("value")))
         ranked = _ranked(terms)
         return ranked.filter(F.col("rank") <= most) if most else ranked
@@ -130,7 +139,7 @@ class SourceTerms:
         """(lang, source, item, value, rank): every other source of the language, the farthest first.
 
         The value sums the gap of all kept terms. Terms that neither source holds have equal gaps, and
-        those that one holds depend on its count alone; only terms of both sources are joined.
+        those that one holds depend on its count alone; only terms of both sources are compared.
         """
         a, b = (self.groups.select("lang", F.col("source").alias(s), F.col("held").alias(f"held_{s}"),
                                    F.col("p0").alias(f"zero_{s}"), *(["terms"] if s == "a" else [])) for s in "ab")
@@ -138,16 +147,19 @@ class SourceTerms:
         p0, q0 = F.col("zero_a"), F.col("zero_b")
         neither = pairs.select("lang", "a", "b", (F.col("terms") - F.col("held_a") - F.col("held_b")).alias("n"),
                                _gap(p0, q0).alias("gap"))
-        alike = self.shares.groupBy("lang", "source", "p").agg(F.count(F.lit(1)).alias("n"))
+        alike = written(self.shares.groupBy("lang", "source", "p").agg(F.count(F.lit(1)).alias("n")), "equal-shares")
         one = [pairs.join(alike.withColumnRenamed("source", s), ["lang", s]).select(
             "lang", "a", "b", "n", gap.alias("gap"))
             for s, gap in (("a", _gap(F.col("p"), q0)), ("b", _gap(p0, F.col("p"))))]
-        x, y = (self.shares.select("lang", "term", F.col("source").alias(s), F.col("p").alias(f"p_{s}"),
-                                   F.col("p0").alias(f"zero_{s}")) for s in "ab")
+        others = self.groups.select("lang", F.col("source").alias("b"), F.col("total").alias("total_b"),
+                                    F.col("p0").alias("zero_b"))
+        both = (self.shares.select("lang", F.col("source").alias("a"), "terms", F.col("p").alias("p_a"),
+                                   F.col("p0").alias("zero_a"), F.inline("by_source").alias("b", "n_b"))
+                .filter("a <> b").join(others, ["lang", "b"])
+                .withColumn("p_b", _share(F.col("n_b"), F.col("total_b"), F.col("terms"))))
         p, q = F.col("p_a"), F.col("p_b")
-        both = x.join(y, ["lang", "term"]).filter("a <> b").select(
-            "lang", "a", "b", F.lit(1).cast("long").alias("n"),
-            (_gap(p, q) - _gap(p, q0) - _gap(p0, q) + _gap(p0, q0)).alias("gap"))
+        both = both.select("lang", "a", "b", F.lit(1).cast("long").alias("n"),
+                           (_gap(p, q) - _gap(p, q0) - _gap(p0, q) + _gap(p0, q0)).alias("gap"))
         summed = neither.union(one[0]).union(one[1]).union(both).groupBy("lang", "a", "b").agg(
             F.sum(F.col("n") * F.col("gap")).alias("value"))
         return _ranked(summed.select("lang", F.col("a").alias("source"), F.col("b").alias("item"), "value"))

@@ -8,25 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balancekeeper.runtime import job_dir
 
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Batches of long texts exist several times over, in the executor and in its Python workers, so they
+# are kept small. A written table needs its shuffle files no more, so they go at once.
+FRUGAL = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @contextmanager
-def small_batches(spark: SparkSession, size: str = "8m"):
-    """Hand rows to Python workers in batches of at most ``size`` while jobs run in this block.
-
-    The session's own limit suits short rows; batches of long texts exist several times over,
-    in the executor and in its workers, and would take most of their memory.
-    """
-    before = spark.conf.get(BATCH_BYTES, None)
-    spark.conf.set(BATCH_BYTES, size)
+def frugal(spark: SparkSession):
+    """Run jobs that write whole tables in this block with less memory and disk."""
+    before = {name: spark.conf.get(name, None) for name in FRUGAL}
+    for name, value in FRUGAL.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(BATCH_BYTES)
-        else:
-            spark.conf.set(BATCH_BYTES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -36,6 +39,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     so that it broadcasts the table only where its files are small.
     """
     path = job_dir(df.sparkSession, name)
-    with small_batches(df.sparkSession):
+    with frugal(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancekeeper.llm.buffers import slices
-from balancekeeper.llm.tables import small_batches
+from balancekeeper.llm.tables import frugal
 from balancekeeper.llm.tokens import with_end, worker_encoder
 
 TOKEN_ROWS = "part int, doc_id {}, start_in_part bigint, n_tokens bigint, ids array<int>"
@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     ordered = (rows.repartitionByRange(files, "doc_id") if files else rows.repartitionByRange("doc_id"))
     encoded = (ordered.sortWithinPartitions("doc_id", "text")
                .mapInArrow(_encode(definition, end_id), TOKEN_ROWS.format(kind)))
-    with small_batches(docs.sparkSession):
+    with frugal(docs.sparkSession):
         (encoded.write.option("compression", "zstd")
          .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
          .option("orc.create.index", "true").orc(path))
