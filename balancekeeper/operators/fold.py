@@ -1,17 +1,25 @@
-"""Ordered fold per customer in plain double arithmetic.
-
-Floating-point addition is not associative, so a balance that must match a
-sequential fold bit for bit cannot be a parallel ``sum``. Each customer's
-records are brought to one task (one exchange on the customer), sorted there
-by the fold order, and folded while streaming through Arrow batches: memory
-stays bounded by the batch, whatever the size of a customer's history. The
-state carried across batches is one running value.
+"""Ordered folds: one value per customer, carried from record to record.
+
+Some results depend on the order of the records and can't be put together from parts: sums in
+floating-point arithmetic that must match a sequential run bit for bit, or balances under a
+rule that may refuse a record. Each customer's records are brought to one task (one exchange
+on the customer), sorted there by the fold order, and folded while streaming through Arrow
+batches: memory stays bounded by the batch, whatever the size of a customer's history. The
+value carried across batches is all that a fold keeps.
+
+A fold is given by its start value and an ``advance`` function ``(value, run) -> values``, which
+takes a run of one customer's records (an Arrow batch) and returns the value after each.
+:func:`by_record` makes one from a rule for a single record.
 """
 
 from __future__ import annotations
 
+import decimal
+from typing import Any, Callable
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,28 +27,89 @@ from balancekeeper.functions import signed_amount
 from balancekeeper.operators.records import well_formed_records
 
 FOLD_ORDER = ["log_time", "part", "seq"]
+Advance = Callable[[Any, pa.RecordBatch], Any]
+
+
+def by_record(rule: Callable[..., Any], *columns: str) -> Advance:
+    """Fold with ``rule(value, *columns of the record) -> value``; decimals keep all 38 digits."""
+    def advance(value, run):
+        values = []
+        with decimal.localcontext(prec=38):
+            for record in zip(*[run.column(c).to_pylist() for c in columns]):
+                value = rule(value, *record)
+                values.append(value)
+        return values
+    return advance
+
 
+def add_doubles(column: str) -> Advance:
+    """Plain double addition, strictly from left to right."""
+    def advance(value, run):
+        with np.errstate(all="ignore"):  # unlike a sum, accumulate never regroups
+            return np.add.accumulate(np.append(value, run.column(column).to_numpy(zero_copy_only=False)))[1:]
+    return advance
 
-def _fold_partitions(batches):
-    key, total = None, 0.0
-    for pdf in batches:
-        keys, signed = pdf["customer_id"].to_numpy(dtype=object), pdf["signed"].to_numpy()
-        if not len(keys):
-            continue
-        starts = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1))
-        done = []
-        for start, end in zip(starts, np.append(starts[1:], len(keys))):
-            if keys[start] != key:
-                if key is not None:
-                    done.append((key, total))
-                key, total = keys[start], 0.0
-            # Unlike a sum, accumulate adds strictly from left to right.
-            with np.errstate(all="ignore"):
-                total = np.add.accumulate(np.append(total, signed[start:end]))[-1]
-        if done:
-            yield pd.DataFrame(done, columns=["customer_id", "amount"])
-    if key is not None:
-        yield pd.DataFrame({"customer_id": [key], "amount": [total]})
+
+def _folder(key: str, advance: Advance, start, kind: pa.DataType, last_only: bool):
+    """The ``mapInArrow`` function of a fold over sorted rows; ``_opening`` marks rows that set the value."""
+    def fold(batches):
+        current, value = None, start
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, opening = batch.column(key), batch.column("_opening")
+            changes = np.flatnonzero(pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)) + 1
+            closed, before, after, kept = [], [], [], []
+            for first, end in zip([0, *changes], [*changes, batch.num_rows]):
+                first, end = int(first), int(end)
+                name = keys[first].as_py()
+                if name != current:
+                    if current is not None:
+                        closed.append((current, value))
+                    current, value = name, start
+                if opening[first].is_valid:
+                    value, first = opening[first].as_py(), first + 1
+                if first == end:
+                    continue
+                values = advance(value, batch.slice(first, end - first))
+                if not last_only:
+                    before += [value, *values[:-1]]
+                    after += values
+                    kept.append(batch.slice(first, end - first))
+                value = values[-1]
+            if last_only and closed:
+                yield _closing(closed)
+            elif kept:
+                rows = pa.Table.from_batches(kept).drop_columns("_opening").combine_chunks()
+                rows = rows.append_column("before", pa.array(before, kind)).append_column("after", pa.array(after, kind))
+                yield from rows.to_batches()
+        if last_only and current is not None:
+            yield _closing([(current, value)])
+
+    def _closing(closed):
+        names, values = zip(*closed)
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(values, kind)], names=[key, "after"])
+    return fold
+
+
+def fold_records(rows: DataFrame, key: str, advance: Advance, start, opening: DataFrame | None = None,
+                 order=FOLD_ORDER, kind: str = "decimal", last_only: bool = False) -> DataFrame:
+    """Fold each key's rows in ``order``; add the value ``before`` and ``after`` every row.
+
+    ``key`` is a string column without nulls. ``kind`` is ``decimal`` (38 digits, two of them decimals)
+    or ``double``. ``opening`` has columns named like the key and ``value``, for keys that start from
+    another value than ``start``. With ``last_only`` the result has one row per key of either table:
+    the key and the value ``after`` its last row.
+    """
+    sql_type, arrow_type = {"decimal": ("decimal(38,2)", pa.decimal128(38, 2)), "double": ("double", pa.float64())}[kind]
+    marked = rows.withColumn("_opening", F.lit(None).cast(sql_type))
+    if opening is not None:
+        marked = marked.unionByName(opening.select(key, F.col("value").cast(sql_type).alias("_opening")),
+                                    allowMissingColumns=True)
+    ordered = marked.repartition(key).sortWithinPartitions(key, F.col("_opening").isNull(), *order)
+    fields = (f"`{key}` string, after {sql_type}" if last_only else
+              rows.withColumns({"before": F.lit(None).cast(sql_type), "after": F.lit(None).cast(sql_type)}).schema)
+    return ordered.mapInArrow(_folder(key, advance, start, arrow_type, last_only), fields)
 
 
 def ordered_fold(log: DataFrame, order=FOLD_ORDER) -> DataFrame:
@@ -50,9 +119,7 @@ def ordered_fold(log: DataFrame, order=FOLD_ORDER) -> DataFrame:
     amounts are not checked, so NaN and huge values fold as doubles.
     """
     recs = (well_formed_records(log).filter(~F.col("is_fraud"))
-            .select("customer_id", *order, signed_amount().alias("signed")))
-    grouped = (recs.repartition("customer_id")
-               .dropDuplicates(["customer_id", "part", "seq"])
-               .sortWithinPartitions("customer_id", *order))
-    return grouped.select("customer_id", "signed").mapInPandas(
-        _fold_partitions, "customer_id string, amount double")
+            .select("customer_id", *order, signed_amount().alias("signed"))
+            .repartition("customer_id").dropDuplicates(["customer_id", "part", "seq"]))
+    return (fold_records(recs, "customer_id", add_doubles("signed"), 0.0, order=order, kind="double", last_only=True)
+            .withColumnRenamed("after", "amount"))

@@ -13,6 +13,7 @@ failure skips what it had written.
 
 from __future__ import annotations
 
+import decimal
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from balancekeeper.functions import is_counted, is_valid_time, signed_money
 from balancekeeper.operators.audits import SEQ_RANGE, repair_event_time
 from balancekeeper.operators.balances import latest_by_key
+from balancekeeper.operators.fold import FOLD_ORDER, Advance, by_record, fold_records
 from balancekeeper.operators.running import prefix_sum
 from balancekeeper.runtime import stream_settings
 from balancekeeper.sources.files import exists, write_once
@@ -30,6 +32,7 @@ from balancekeeper.streaming.balances import computed, once_per_position
 RUNNING_SCHEMA = ("part int, seq long, customer_id string, log_time timestamp, "
                   "signed_amount double, balance double")
 ALERT_SCHEMA = "part int, seq long, customer_id string, balance double"
+LIMIT_SCHEMA = "part int, seq long, customer_id string, accepted boolean, balance double"
 REPAIR_SCHEMA = "part int, seq long, transaction_time timestamp, event_time timestamp"
 
 # A batch writes the carried values of its own keys; every so many batches one writes those of
@@ -48,21 +51,26 @@ def _carried_before(spark: SparkSession, folder: str, batch_id: int, key: str, v
 
 
 def _start(stream: DataFrame, target: str, checkpoint: str, schema: str,
-           work: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
+           work: Callable[[DataFrame, DataFrame], tuple[DataFrame, ...]],
            state_partitions: int | None) -> StreamingQuery:
-    """Work off the stream with ``work``: (batch, carried) -> (rows, carried values of the batch's keys)."""
+    """Work off the stream with ``work``: (batch, carried) -> (rows, carried values of the batch's keys).
+
+    Tables that ``work`` has persisted for both may follow and are freed after the writes.
+    """
     key, value = (field.split()[0] for field in schema.split(", "))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark, folder = batch.sparkSession, f"{target}/carried"
         with computed(batch) as batch:
             carried = _carried_before(spark, folder, batch_id, key, value, schema)
-            rows, changed = work(batch, carried)
+            rows, changed, *held = work(batch, carried)
             if batch_id % FULL_EVERY == 0:
                 changed = latest_by_key(changed.withColumn("_new", F.lit(1)).unionByName(
                     carried.withColumn("_new", F.lit(0))), key, ["_new"], [value])
             write_once(spark, rows.write, f"{target}/rows/batch_id={int(batch_id)}", source=checkpoint)
             write_once(spark, changed.write, f"{folder}/batch_id={int(batch_id)}", source=checkpoint)
+            for table in held:
+                table.unpersist()
 
     writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(publish).trigger(availableNow=True))
@@ -122,3 +130,43 @@ def start_event_time_repair(stream: DataFrame, target: str, checkpoint: str, now
 
     rows = once_per_position(stream.select("part", "seq", "transaction_time"))
     return _start(rows, target, checkpoint, "part int, last_valid timestamp", work, state_partitions)
+
+
+def start_fold(stream: DataFrame, target: str, checkpoint: str, advance: Advance, start,
+               result: Callable[[DataFrame], DataFrame], dedup_within: str | None = None,
+               state_partitions: int | None = None) -> StreamingQuery:
+    """Fold each customer's counted records with the caller's start value and ``advance`` function.
+
+    ``advance`` (see :mod:`balancekeeper.operators.fold`) gets the exact ``signed`` amount and the
+    ``transaction_type`` of the records, and ``result`` turns the records with the values ``before`` and
+    ``after`` each into the rows to write. Values are exact decimals.
+    """
+    rows = stream.filter(is_counted()).select("customer_id", *FOLD_ORDER, "transaction_type", signed_money().alias("signed"))
+
+    def work(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, ...]:
+        folded = fold_records(batch, "customer_id", advance, start, opening=carried).persist()
+        closing = latest_by_key(folded, "customer_id", FOLD_ORDER, ["after"]).withColumnRenamed("after", "value")
+        return result(folded), closing, folded
+
+    return _start(once_per_position(rows, dedup_within), target, checkpoint,
+                  "customer_id string, value decimal(38,2)", work, state_partitions)
+
+
+def start_overdraft_limit(stream: DataFrame, target: str, checkpoint: str, lowest: float = 0.0,
+                          dedup_within: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Write every counted record with the balance that follows if withdrawals may not go below ``lowest``.
+
+    A withdrawal that would is refused and changes nothing. Deposits always count, also negative ones.
+    """
+    limit = decimal.Decimal(repr(float(lowest)))
+
+    def rule(balance, kind, signed):
+        after = balance + signed
+        return balance if kind == "WITHDRAW" and signed < 0 and after < limit else after
+
+    # A refused withdrawal is the only record with an amount that leaves the balance as it was.
+    accepted = (F.col("signed") == 0) | (F.col("before") != F.col("after"))
+    return start_fold(stream, target, checkpoint, by_record(rule, "transaction_type", "signed"), decimal.Decimal(0),
+                      lambda folded: folded.select("part", "seq", "customer_id", accepted.alias("accepted"),
+                                                   F.col("after").cast("double").alias("balance")),
+                      dedup_within, state_partitions)
