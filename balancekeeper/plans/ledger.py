@@ -14,6 +14,7 @@ from balancekeeper.operators import audits, fraud, statements, stats
 from balancekeeper.operators.balances import balances
 from balancekeeper.operators.conform import branch, with_reason
 from balancekeeper.operators.fold import ordered_fold
+from balancekeeper.operators.history import transaction_history
 from balancekeeper.operators.records import one_per_position
 from balancekeeper.operators.running import overdraft_episodes as _overdraft_episodes
 from balancekeeper.operators.running import running_balances as _running_balances
@@ -234,6 +235,17 @@ def apply_transactions_to_table(spark: SparkSession, data_dir: str, batch_id: in
     return current_version(spark, target)
 
 
+def fraud_feature_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Table of every valid transaction with its customer's history just before it, for fraud models.
+
+    It is written once to ``out``; a call with the same folder and an unchanged log reads it back.
+    """
+    path = f"{out or job_dir(spark, 'fraud_features')}/features"
+    features = transaction_history(txn_log(spark, data_dir))
+    write_once(spark, features.write, path, source=extent(spark, table_path(data_dir, "txn_log")))
+    return spark.read.schema(features.schema).parquet(path)
+
+
 def fraud_flag_model(spark: SparkSession, data_dir: str, split: str = "2026-03-01 00:00:00") -> DataFrame:
     """Train on records logged before ``split``, score those on or after it.
 

@@ -349,8 +349,25 @@ SELECT timezone('UTC', date_trunc('hour', timezone('UTC', log_time))) AS hour_st
 FROM valid GROUP BY 1
 """
 
+FRAUD_FEATURE_TABLE_SQL = _RECORDS + """
+SELECT part, seq, count(*) OVER hour AS n_hour,
+       CAST(COALESCE(SUM(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE transaction_type = 'WITHDRAW') OVER day, 0) AS DOUBLE)
+         AS withdrawn_day,
+       count(*) FILTER (WHERE is_fraud) OVER past AS n_fraud,
+       CAST(floor((epoch_us(log_time) - max(epoch_us(log_time)) OVER past) / 1000) AS BIGINT) AS ms_since_last,
+       CAST(COALESCE(SUM(CASE WHEN transaction_type = 'WITHDRAW' THEN -CAST(amount AS DECIMAL(18,2))
+                              ELSE CAST(amount AS DECIMAL(18,2)) END) FILTER (WHERE NOT is_fraud) OVER past, 0) AS DOUBLE)
+         AS balance,
+       is_fraud
+FROM valid
+WINDOW hour AS (PARTITION BY customer_id ORDER BY epoch_us(log_time) RANGE BETWEEN 3600000000 PRECEDING AND 1 PRECEDING),
+       day AS (PARTITION BY customer_id ORDER BY epoch_us(log_time) RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING),
+       past AS (PARTITION BY customer_id ORDER BY epoch_us(log_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 # Job name -> the SQL that states its result.
 BY_QUERY = {
+    "fraud_feature_table": FRAUD_FEATURE_TABLE_SQL,
     "month_end_restatement": MONTH_END_RESTATEMENT_SQL,
     "stream_backpressure_balances": ACCOUNT_BALANCES_SQL,
     "backfill_balances": ACCOUNT_BALANCES_SQL,

@@ -9,6 +9,7 @@ from balancekeeper.plans.reference_sql import BY_QUERY, STATEMENT_LINES_SQL
 from tests.compare import assert_same, duck
 
 JOBS = {
+    "fraud_feature_table": ledger.fraud_feature_table,
     "backfill_balances": ledger.backfill_balances,
     "log_to_balances": streams.log_to_balances,
     "balance_as_of": ledger.balance_as_of,
@@ -51,6 +52,9 @@ JOBS = {
     "stream_backpressure_balances": streams.stream_backpressure_balances,
 }
 
+# Whole numbers that may be null, which pandas would turn into doubles.
+NULLABLE = {"ms_since_last": "Int64"}
+
 # Bit-for-bit results: no tolerance.
 EXACT = {"ordered_double_fold"}
 
@@ -64,6 +68,7 @@ def test_every_sql_has_a_job():
 def test_job_matches_reference_sql(spark, request, name, dataset):
     data_dir = request.getfixturevalue(dataset)
     actual = JOBS[name](spark, data_dir).toPandas()
+    actual = actual.astype({c: t for c, t in NULLABLE.items() if c in actual})
     expected = duck(data_dir, BY_QUERY[name])
     assert_same(actual, expected, rel=0.0 if name in EXACT else 1e-12)
 
