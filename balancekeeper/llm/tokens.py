@@ -21,6 +21,7 @@ from balancekeeper.llm.buffers import ranges
 # Stands between words in a call of the tokenizer; texts that hold it are encoded whole.
 _MARK = "\x01"
 _WORDS_PER_CALL = 64
+_TEXTS_AT_ONCE = 64
 # Where a space follows other white space, cutting before it could change the ids.
 _UNSAFE = "[\\t-\\r\\x{85}\\p{Z}] |^ |" + _MARK
 
@@ -42,22 +43,24 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(text)
         self.remembered = remembered
-        self.mark = np.array(self._ids([" " + _MARK])[0], np.int32)
+        self.mark = self._ids([" " + _MARK])[0]
         self._forget()
 
     def _forget(self) -> None:
         self.known = pa.array([], pa.string())
         self.pool, self.at = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        # An encoding takes many times the memory of its ids, so only a few exist at once.
+        return [np.array(e.ids, np.int32) for i in range(0, len(texts), _TEXTS_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + _TEXTS_AT_ONCE], add_special_tokens=False)]
 
     def _learn(self, new: pa.Array) -> None:
         """Encode new words, each with a space before it, and add them to the pool."""
         words, between = new.to_numpy(zero_copy_only=False).tolist(), " " + _MARK
         calls = [f" {(between + ' ').join(words[i:i + _WORDS_PER_CALL])}{between}"
                  for i in range(0, len(words), _WORDS_PER_CALL)]
-        flat = np.concatenate([np.array(x, np.int32) for x in self._ids(calls)])
+        flat = np.concatenate(self._ids(calls))
         last = np.flatnonzero(flat == self.mark[-1])
         keep = np.ones(len(flat), bool)
         keep[(last[:, None] - np.arange(len(self.mark))).ravel()] = False
@@ -92,7 +95,7 @@ class Encoder:
         # Words come from the pool, heads from the ids put behind it.
         start = self.at[which]
         start[first] = len(self.pool) + np.cumsum(size[first]) - size[first]
-        source = np.concatenate([self.pool, *[np.array(h, np.int32) for h in heads]])
+        source = np.concatenate([self.pool, *heads])
         ends = np.concatenate(([0], np.cumsum(size)))
         return source[ranges(start, size)], ends[np.concatenate((first, [len(which)]))]
 
