@@ -165,6 +165,39 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(90, 96))
 
 
+def test_vector_links_hold_across_small_tiles(spark, monkeypatch):
+    """Chains and groups of similar vectors that are spread over many tiles."""
+    monkeypatch.setattr(vector_links, "TILE", 7)
+    r = np.random.default_rng(5)
+    angle = np.arange(20) * 0.3  # each vector links only with its neighbours
+    chain = np.pad(np.stack([np.cos(angle), np.sin(angle)], 1), ((0, 0), (0, 38)))
+    x = np.vstack([chain, r.normal(size=(1, 40)) + r.normal(size=(30, 40)) * 0.05, r.normal(size=(30, 40))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
+    links = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    got = {r.vec_id: r for r in links.collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    assert [got[i].n_links for i in range(len(x))] == (near.sum(1) - 1).tolist()
+    reach = np.linalg.matrix_power(near.astype(float), len(x)) > 0
+    assert [got[i].component_id for i in range(len(x))] == reach.argmax(1).tolist()
+
+
+def test_similar_vectors_are_counted_in_their_group(spark, monkeypatch):
+    """A large group of similar vectors leaves a row for each vector, not for each of its pairs."""
+    sizes, write = {}, vector_links.written
+
+    def counted(rows, name):
+        table = write(rows, name)
+        sizes[name] = table.count()
+        return table
+    monkeypatch.setattr(vector_links, "written", counted)
+    r = np.random.default_rng(6)
+    x = r.normal(size=(1, 16)) + r.normal(size=(300, 16)) * 0.02
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    assert {(v.n_links, v.component_id) for v in vector_links.link_vectors(rows).collect()} == {(299, 0)}
+    assert max(sizes.values()) <= 300
+
+
 def test_digest_index_keeps_earlier_batches(spark, docs):
     index = jobs.new_digest_index(spark)
     first, later = docs.filter("doc_id < 12"), docs.filter("doc_id >= 12")
