@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancekeeper.functions import signed_amount
-from balancekeeper.operators.records import well_formed_records
+from balancekeeper.operators.records import spread, well_formed_records
 
 FOLD_ORDER = ["log_time", "part", "seq"]
 Advance = Callable[[Any, pa.RecordBatch], Any]
@@ -43,10 +43,12 @@ def by_record(rule: Callable[..., Any], *columns: str) -> Advance:
 
 
 def add_doubles(column: str) -> Advance:
-    """Plain double addition, strictly from left to right."""
+    """Plain double addition, strictly from left to right; ``column`` holds lists of doubles."""
     def advance(value, run):
+        lists = run.column(column)
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
         with np.errstate(all="ignore"):  # unlike a sum, accumulate never regroups
-            return np.add.accumulate(np.append(value, run.column(column).to_numpy(zero_copy_only=False)))[1:]
+            return np.add.accumulate(np.append(value, pc.list_flatten(lists).to_numpy(zero_copy_only=False)))[ends]
     return advance
 
 
@@ -93,7 +95,7 @@ def _folder(key: str, advance: Advance, start, kind: pa.DataType, last_only: boo
 
 
 def fold_records(rows: DataFrame, key: str, advance: Advance, start, opening: DataFrame | None = None,
-                 order=FOLD_ORDER, kind: str = "decimal", last_only: bool = False) -> DataFrame:
+                 order=FOLD_ORDER, kind: str = "decimal", last_only: bool = False, tasks: int | None = None) -> DataFrame:
     """Fold each key's rows in ``order``; add the value ``before`` and ``after`` every row.
 
     ``key`` is a string column without nulls. ``kind`` is ``decimal`` (38 digits, two of them decimals)
@@ -106,20 +108,27 @@ def fold_records(rows: DataFrame, key: str, advance: Advance, start, opening: Da
     if opening is not None:
         marked = marked.unionByName(opening.select(key, F.col("value").cast(sql_type).alias("_opening")),
                                     allowMissingColumns=True)
-    ordered = marked.repartition(key).sortWithinPartitions(key, F.col("_opening").isNull(), *order)
+    ordered = spread(marked, key, tasks=tasks).sortWithinPartitions(key, F.col("_opening").isNull(), *order)
     fields = (f"`{key}` string, after {sql_type}" if last_only else
               rows.withColumns({"before": F.lit(None).cast(sql_type), "after": F.lit(None).cast(sql_type)}).schema)
     return ordered.mapInArrow(_folder(key, advance, start, arrow_type, last_only), fields)
 
 
-def ordered_fold(log: DataFrame, order=FOLD_ORDER) -> DataFrame:
+def ordered_fold(log: DataFrame, order=FOLD_ORDER, tasks: int | None = None) -> DataFrame:
     """Final balance per customer by b = b + signed, from 0.0, in ``order``.
 
     Only well-formed, non-fraud records take part, once per log position;
     amounts are not checked, so NaN and huge values fold as doubles.
+
+    Copies are dropped and records sorted hour by hour, in many tasks. A customer's last task only
+    gets a list of amounts for each hour, a small part of what the records take.
     """
     recs = (well_formed_records(log).filter(~F.col("is_fraud"))
-            .select("customer_id", *order, signed_amount().alias("signed"))
-            .repartition("customer_id").dropDuplicates(["customer_id", "part", "seq"]))
-    return (fold_records(recs, "customer_id", add_doubles("signed"), 0.0, order=order, kind="double", last_only=True)
+            .select("customer_id", *order, signed_amount().alias("signed"),
+                    (F.date_trunc("hour", "log_time") if order[0] == "log_time" else F.col(order[0])).alias("_step")))
+    once = spread(recs, "customer_id", "_step", tasks=tasks).dropDuplicates(["customer_id", "_step", "part", "seq"])
+    steps = once.groupBy("customer_id", "_step").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct(*order, "signed"))), lambda r: r["signed"]).alias("signed"))
+    return (fold_records(steps, "customer_id", add_doubles("signed"), 0.0, order=["_step"], kind="double", last_only=True,
+                         tasks=tasks)
             .withColumnRenamed("after", "amount"))
