@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 from balancekeeper.functions import is_valid_time, to_millis
 from balancekeeper.functions.time import utc_date, utc_instant
-from balancekeeper.operators.records import one_per_position
+from balancekeeper.operators.records import one_per_position, spread
 
 # Offsets per range of a log partition; each range is one window partition.
 SEQ_RANGE = 1 << 16
 
 
-def _ranged(df: DataFrame, seq_range: int) -> DataFrame:
-    return (df.withColumn("_range", F.floor(F.col("seq") / F.lit(seq_range)))
-              .repartition("part", "_range"))
+def _ranged(df: DataFrame, seq_range: int, tasks: int | None = None) -> DataFrame:
+    return spread(df.withColumn("_range", F.floor(F.col("seq") / F.lit(seq_range))), "part", "_range", tasks=tasks)
 
 
 def redelivered_records(log: DataFrame) -> DataFrame:
@@ -83,10 +82,10 @@ def _carry_before(summary: DataFrame, value: str, how: str) -> DataFrame:
     return summary.select("part", "_range", carried.alias("_carry"))
 
 
-def out_of_order_rows(log: DataFrame, seq_range: int = SEQ_RANGE) -> DataFrame:
+def out_of_order_rows(log: DataFrame, seq_range: int = SEQ_RANGE, tasks: int | None = None) -> DataFrame:
     """Per partition: records and those with a valid time earlier than the greatest
     valid time of a record with a smaller seq."""
-    recs = (_ranged(log.select("part", "seq", "transaction_time"), seq_range)
+    recs = (_ranged(log.select("part", "seq", "transaction_time"), seq_range, tasks)
             .dropDuplicates(["part", "_range", "seq"])
             .withColumn("_t", F.when(is_valid_time(), F.col("transaction_time"))))
     before = Window.partitionBy("part", "_range").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -101,11 +100,11 @@ def out_of_order_rows(log: DataFrame, seq_range: int = SEQ_RANGE) -> DataFrame:
 
 
 def repair_event_time(log: DataFrame, now: str = "2026-04-01 00:00:00",
-                      seq_range: int = SEQ_RANGE, opening: DataFrame | None = None) -> DataFrame:
+                      seq_range: int = SEQ_RANGE, opening: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Event time per record: its valid transaction time, else the last valid time
     before it in the same partition (by seq), else ``now``. ``opening`` has the
     ``last_valid`` time of each partition's earlier records, where there is one."""
-    recs = (_ranged(log.select("part", "seq", "transaction_time"), seq_range)
+    recs = (_ranged(log.select("part", "seq", "transaction_time"), seq_range, tasks)
             .dropDuplicates(["part", "_range", "seq"])
             .withColumn("_t", F.when(is_valid_time(), F.col("transaction_time"))))
     before = Window.partitionBy("part", "_range").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
