@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancekeeper.functions import is_valid, money, signed_money
-from balancekeeper.operators.records import one_per_position
+from balancekeeper.operators.records import one_per_position, spread
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
@@ -37,7 +37,7 @@ def _events(valid: DataFrame) -> DataFrame:
             .withColumn("hour", F.floor(F.col("at") / F.lit(HOUR_US))))
 
 
-def transaction_history(log: DataFrame) -> DataFrame:
+def transaction_history(log: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every valid record with its customer's history: the valid records with a smaller log time.
 
     ``n_hour`` counts those at most an hour older, ``withdrawn_day`` sums the withdrawals at most 24 hours
@@ -45,7 +45,9 @@ def transaction_history(log: DataFrame) -> DataFrame:
     any) and ``balance`` sums the signed amounts of those not flagged.
     """
     # Copies of a record have equal events, which meet in the partitioning that the windows need anyway.
-    events = one_per_position(_events(log.filter(is_valid())).repartition("customer_id", "hour"))
+    # The join below would look for null hours in one of its two inputs only; looking here lets both share one exchange.
+    events = _events(log.filter(is_valid())).filter(F.col("hour").isNotNull())
+    events = one_per_position(spread(events, "customer_id", "hour", tasks=tasks))
     own_time = F.when(F.col("shift") == 0, F.col("at"))
     earlier = Window.partitionBy("customer_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     within = events.select("*", *[F.sum(c).over(earlier).alias(f"_{c}") for c in _SUMS],
