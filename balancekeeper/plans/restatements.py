@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from balancekeeper.functions import is_valid_time, to_millis
 from balancekeeper.functions.time import utc_date
 from balancekeeper.operators.audits import repair_event_time
-from balancekeeper.operators.records import counted_records, one_per_position
+from balancekeeper.operators.records import counted_records, one_per_position, sort_tasks
 from balancekeeper.operators.running import prefix_sum
 from balancekeeper.plans.common import txn_log
 from balancekeeper.runtime import job_dir
@@ -29,7 +29,7 @@ def statement_lines(log: DataFrame) -> DataFrame:
     serves the numbering of its lines.
     """
     recs = counted_records(log).select("part", "seq", "customer_id", "log_time", "transaction_type", "amount", "signed")
-    run = (prefix_sum(recs, "customer_id", "signed", "running").withColumn("month", _month("log_time"))
+    run = (prefix_sum(recs, "customer_id", "signed", "running", tasks=sort_tasks(log)).withColumn("month", _month("log_time"))
            .repartitionByRange("customer_id", "month"))
     order = Window.partitionBy("customer_id", "month").orderBy("log_time", "part", "seq")
     return run.withColumn("line_no", F.row_number().over(order).cast("long")).select(F.to_json(F.struct(
@@ -60,7 +60,7 @@ def restated_month_ends(log: DataFrame, now: str = "2026-04-01 00:00:00") -> Dat
     recs = one_per_position(counted_records(log).select("part", "seq", "customer_id", "log_time",
                                                         "transaction_time", "signed"))
     timed = recs.filter(is_valid_time()).withColumn("event_time", F.col("transaction_time"))
-    repaired = repair_event_time(log, now).filter(~is_valid_time()).select("part", "seq", "event_time")
+    repaired = repair_event_time(log, now, tasks=sort_tasks(log)).filter(~is_valid_time()).select("part", "seq", "event_time")
     every = timed.unionByName(recs.filter(~is_valid_time()).join(repaired, ["part", "seq"]))
     none = F.lit(0).cast("decimal(18,2)")
     signed = F.col("signed").cast("decimal(18,2)")
