@@ -1,8 +1,7 @@
 """How the sources of a corpus differ in their words, exactly and over all texts.
 
-Most words of a corpus repeat, so texts are cut at white space first, equal chunks are counted
-in every batch and then over the whole corpus, and each distinct chunk is cut into terms only
-once. Joining the terms back to the chunks' counts gives every term's occurrences.
+Terms are cut and counted batch by batch, so what travels is a row per term, source and batch, not
+per occurrence. One exchange by language and term then brings the counts of all sources together.
 
 For every (lang, source) group, ``term_shares`` gives the terms that the source uses more than its
 language does, and ``source_distances`` its distance from every other source of the language.
@@ -22,74 +21,72 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancekeeper.llm.buffers import slices
+from balancekeeper.llm.buffers import lower_case, slices, text_bytes
 from balancekeeper.llm.tables import written
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 PARTS = 1_000_000_000
 COUNT_BYTES = 8 << 20
-_CHUNKS = "lang string, source string, chunk string, n bigint, docs bigint, low bigint, high bigint"
+_COUNTS = "lang string, source string, term string, n bigint, docs bigint"
+# Letters in lower case and the bytes of non-ASCII characters; every other byte parts terms.
+_TERM_BYTES = lower_case(np.arange(256, dtype=np.uint8))
+_TERM_BYTES[[b for b in range(128) if not chr(b).isalpha()]] = ord(" ")
 
 
-def _count_chunks(batches):
-    """Per batch, group and distinct chunk: occurrences, documents, and the least and greatest row."""
+def _cut(texts: pa.Array) -> pa.Array:
+    """The terms of each text as a list, which may also hold empty strings."""
+    raw, at = text_bytes(texts)
+    at = at.astype(np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+    return pc.ascii_split_whitespace(
+        pa.Array.from_buffers(texts.type, len(texts), [None, pa.py_buffer(at), pa.py_buffer(_TERM_BYTES[raw])]))
+
+
+def _count_terms(batches):
+    """Per batch, group and term: its occurrences and the documents that hold it."""
     for batch in slices(batches, "text", COUNT_BYTES):
-        pieces = pc.ascii_split_whitespace(batch.column("text"))
-        count = pc.list_value_length(pieces).to_numpy(zero_copy_only=False)
-        flat = pieces.flatten().dictionary_encode()
+        terms = _cut(batch.column("text"))
+        count = pc.list_value_length(terms).to_numpy(zero_copy_only=False)
+        flat = terms.flatten().dictionary_encode()
         n = len(flat.dictionary)
         if not n:
             continue
         lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
         group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
         pair, times = np.unique(np.repeat(np.arange(len(count)), count) * n + flat.indices.to_numpy(), return_counts=True)
-        doc, chunk = np.divmod(pair, n)
-        order = np.argsort(group[doc] * n + chunk, kind="stable")
-        doc, chunk = doc[order], chunk[order]
+        doc, term = np.divmod(pair, n)
+        real = term != pc.index(flat.dictionary, pa.scalar("", flat.dictionary.type)).as_py()
+        doc, term, times = doc[real], term[real], times[real]
+        if not len(doc):
+            continue
+        order = np.argsort(group[doc] * n + term, kind="stable")
+        doc, term = doc[order], term[order]
         new = np.ones(len(order), bool)
-        new[1:] = (chunk[1:] != chunk[:-1]) | (group[doc[1:]] != group[doc[:-1]])
+        new[1:] = (term[1:] != term[:-1]) | (group[doc[1:]] != group[doc[:-1]])
         first = np.flatnonzero(new)
-        row = batch.column("row").to_numpy()[doc]
         yield pa.RecordBatch.from_arrays(
             [batch.column("lang").take(pa.array(doc[first])), batch.column("source").take(pa.array(doc[first])),
-             flat.dictionary.take(pa.array(chunk[first])), pa.array(np.add.reduceat(times[order], first)),
-             pa.array(np.diff(np.append(first, len(order)))), pa.array(np.minimum.reduceat(row, first)),
-             pa.array(np.maximum.reduceat(row, first))],
-            names=["lang", "source", "chunk", "n", "docs", "low", "high"])
+             flat.dictionary.take(pa.array(term[first])), pa.array(np.add.reduceat(times[order], first)),
+             pa.array(np.diff(np.append(first, len(order))))],
+            names=["lang", "source", "term", "n", "docs"])
 
 
-def term_counts(docs: DataFrame, least_documents: int = 3, text: str = "text") -> DataFrame:
-    """(lang, source, term, n): occurrences of every term that its language keeps.
-
-    A chunk carries its number of rows and the least and greatest of them. That names all rows of
-    a chunk in one or two rows, which is enough to compare with at most three documents.
-    """
-    if not 1 <= least_documents <= 3:
-        raise ValueError("least_documents must be 1, 2 or 3")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"),
-                       *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(a)
+def kept_terms(docs: DataFrame, least_documents: int = 3, text: str = "text") -> DataFrame:
+    """(lang, term, by_source, all_n): every term that its language keeps, with its count ``n`` in each source."""
+    if least_documents < 1:
+        raise ValueError("least_documents must be at least 1")
+    rows = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(a)
                          for c, a in (("lang", "lang"), ("source", "source"), (text, "text"))])
-    chunks = written(rows.mapInArrow(_count_chunks, _CHUNKS).groupBy("lang", "source", "chunk").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("low").alias("low"), F.max("high").alias("high")),
-        "chunks")
-    terms = chunks.select("chunk").distinct().select(
-        "chunk", F.explode(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))).alias("term"))
-    # Where a chunk alone stands in enough documents, their rows needn't be told apart.
-    rare = F.col("docs") < least_documents
-    found = written(chunks.join(terms, "chunk").groupBy(
-        "lang", "source", "term", F.when(rare, F.col("low")).alias("low"), F.when(rare, F.col("high")).alias("high")).agg(
-        F.sum("n").alias("n"), F.max("docs").alias("docs")), "terms")
-    able = written(found.groupBy("lang", "term").agg(F.max("docs").alias("most"), F.sum("docs").alias("sum"))
-                   .filter(F.col("sum") >= least_documents).select("lang", "term", "most"), "frequent-terms")
-    is_sure = F.col("most") >= least_documents
-    sure, unsure = able.filter(is_sure).select("lang", "term"), able.filter(~is_sure).select("lang", "term")
-    # Rows that hold a term in several chunks were counted for each; only these terms need their rows compared.
-    enough = (found.join(unsure, ["lang", "term"], "left_semi")
-              .select("lang", "term", F.explode(F.array("low", "high")).alias("row")).distinct()
-              .groupBy("lang", "term").count().filter(F.col("count") >= least_documents).select("lang", "term"))
-    return (found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-            .join(sure.union(enough), ["lang", "term"], "left_semi").select("lang", "source", "term", "n"))
+    # Batches are counted already, so both groupings run behind this one exchange.
+    counts = (rows.mapInArrow(_count_terms, _COUNTS).repartition("lang", "term")
+              .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    return counts.groupBy("lang", "term").agg(
+        F.collect_list(F.struct("source", "n")).alias("by_source"), F.sum("n").alias("all_n"), F.sum("docs").alias("docs")
+    ).filter(F.col("docs") >= least_documents).drop("docs")
+
+
+def term_counts(docs: DataFrame, least_documents: int = 3, text: str = "text") -> DataFrame:
+    """(lang, source, term, n): occurrences of every term that its language keeps."""
+    return kept_terms(docs, least_documents, text).select("lang", "term", F.inline("by_source")).select(
+        "lang", "source", "term", "n")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -114,8 +111,7 @@ class SourceTerms:
     """
 
     def __init__(self, docs: DataFrame, least_documents: int = 3, text: str = "text"):
-        self.terms = written(term_counts(docs, least_documents, text).groupBy("lang", "term").agg(
-            F.collect_list(F.struct("source", "n")).alias("by_source"), F.sum("n").alias("all_n")), "kept-terms")
+        self.terms = written(kept_terms(docs, least_documents, text), "kept-terms")
         langs = self.terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("all_n").alias("all_total"))
         own = (self.terms.select("lang", F.inline("by_source")).groupBy("lang", "source")
                .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("held")))
