@@ -1,9 +1,11 @@
 """Token ids of whole columns of texts.
 
 A text is cut before each space, every distinct word goes through the tokenizer once, and
-the texts' ids are put together from the words' ids. The tokenizers' own splitting rules
-never join what a single space separates, so the ids equal those of the whole text. Texts
-in which that does not hold (a space after other white space, the marker below) are encoded as they are.
+the texts' ids are put together from the words' ids. A word that ends in punctuation is cut
+again before it, as there are far fewer different words without it. The tokenizers' own splitting rules
+never join what a single space separates, nor a letter with punctuation behind it, so the ids equal
+those of the whole text. Texts in which that does not hold (a space after other white space, the marker
+below) are encoded as they are.
 """
 
 from __future__ import annotations
@@ -24,6 +26,11 @@ _WORDS_PER_CALL = 64
 _TEXTS_AT_ONCE = 64
 # Where a space follows other white space, cutting before it could change the ids.
 _UNSAFE = "[\\t-\\r\\x{85}\\p{Z}] |^ |" + _MARK
+# Letters and what follows them from the first punctuation mark on. Before the mark stands a letter that
+# stays a single one when a tokenizer normalises it.
+_LETTERS_AND_REST = "(?s)^(?P<letters>\\p{L}*[A-Za-zÀ-ÖØ-öø-ÿ])(?P<rest>[!-/:-@\\[-`{-~].*)$"
+# Stands for the letters before such a rest.
+_LETTER = "a"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,7 +50,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(text)
         self.remembered = remembered
-        self.mark = self._ids([" " + _MARK])[0]
+        self.mark, letter = self._ids([" " + _MARK, " " + _LETTER])
+        self.letter_ids = len(letter)
         self._forget()
 
     def _forget(self) -> None:
@@ -69,6 +77,30 @@ class Encoder:
         self.at = np.concatenate((self.at, self.at[-1] + end))
         self.pool = np.concatenate((self.pool, flat[keep]))
 
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different words, each with a space before it, in a row and the offset of each word's ids."""
+        cut = pc.extract_regex(words, _LETTERS_AND_REST)
+        has_rest = pc.is_valid(cut)
+        rests = pc.binary_join_element_wise(_LETTER, pc.struct_field(cut, "rest").filter(has_rest), "")
+        parts = pa.concat_arrays([pc.if_else(has_rest, pc.struct_field(cut, "letters"), words), rests]).dictionary_encode()
+        if len(self.known) > self.remembered:
+            self._forget()
+        # Looking up the many known words among the few new ones needs only a small hash table.
+        found = pc.index_in(self.known, value_set=parts.dictionary)
+        place = np.full(len(parts.dictionary), -1, np.int64)
+        place[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+        new = place < 0
+        if new.any():
+            place[new] = len(self.known) + np.arange(np.count_nonzero(new))
+            self._learn(parts.dictionary.filter(pa.array(new)))
+        which = place[parts.indices.to_numpy()]
+        start, end = self.at[which], self.at[which + 1]
+        start[len(words):] += self.letter_ids
+        word = np.concatenate((np.arange(len(words)), np.flatnonzero(has_rest.to_numpy(zero_copy_only=False))))
+        order = np.argsort(word, kind="stable")  # a word's rest follows its letters
+        size = np.bincount(word, end - start, len(words)).astype(np.int64)
+        return self.pool[ranges(start[order], (end - start)[order])], np.concatenate(([0], np.cumsum(size)))
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and the offset of each text's ids; null is the empty text."""
         if not len(column):
@@ -78,24 +110,18 @@ class Encoder:
         pieces = pc.split_pattern(pc.if_else(whole, "", column), " ")
         count = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
         flat = pieces.flatten().dictionary_encode()
-        if len(self.known) > self.remembered:
-            self._forget()
-        found = pc.index_in(flat.dictionary, value_set=self.known)
-        place, new = pc.fill_null(found, -1).to_numpy().astype(np.int64), pc.is_null(found)
-        if found.null_count:
-            place[place < 0] = len(self.known) + np.arange(found.null_count)
-            self._learn(flat.dictionary.filter(new))
-        which = place[flat.indices.to_numpy()]
+        pool, at = self._words(flat.dictionary)
+        which = flat.indices.to_numpy()
         # A text's first word has no space before it, so it is encoded by itself, as are
         # whole texts that cannot be cut.
         heads = self._ids(pc.if_else(whole, column, pc.list_element(pieces, 0)).to_pylist())
         first = np.cumsum(count) - count
-        size = self.at[which + 1] - self.at[which]
+        size = at[which + 1] - at[which]
         size[first] = [len(h) for h in heads]
         # Words come from the pool, heads from the ids put behind it.
-        start = self.at[which]
-        start[first] = len(self.pool) + np.cumsum(size[first]) - size[first]
-        source = np.concatenate([self.pool, *heads])
+        start = at[which]
+        start[first] = len(pool) + np.cumsum(size[first]) - size[first]
+        source = np.concatenate([pool, *heads])
         ends = np.concatenate(([0], np.cumsum(size)))
         return source[ranges(start, size)], ends[np.concatenate((first, [len(which)]))]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from balancekeeper.llm import (digest_index, jobs, mixing, near_copies, packing, repeated_bytes, repeated_passages,
                                shards, token_files, toxicity, vector_links)
-from balancekeeper.llm.tokens import tokenizer_file
+from balancekeeper.llm.tokens import Encoder, tokenizer_file
 from balancekeeper.runtime import job_dir
 
 SCHEMA = "doc_id long, text string, source string, digest string"
@@ -288,6 +288,23 @@ def encoded(name, end):
     return [np.array(t.encode(x or "", add_special_tokens=False).ids + [end], "<u4") for x in texts()]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_learnt_without_the_punctuation_behind_them(name):
+    from tokenizers import Tokenizer
+    with open(tokenizer_file(name), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, whole = Encoder(definition), Tokenizer.from_str(definition)
+    encoder.encode(pa.array(["The house, house. house! house", "A tree, tree. tree! tree"]))
+    assert sum("house" in word for word in encoder.known.to_pylist()) == 1
+    # Made up for the test: words at which a careless cut would change the ids.
+    odd = ["it's", "IT'S,", "they'll've", "a.b,c", "x_y", "end.\nNext,", "x<|endoftext|>y", "<|endoftext|>,", "Aİ,", "cafe\u0301,",
+           "\u0958,", "né.", "ß!?", "a1,2", "'sab,", "=\u0338", "a=\u0338,", "ΟΔΟΣ,", "a,\u0301", "", "a\u00a0,", "e.g.,"]
+    texts = [" ".join(["So", *odd[i:], *odd[:i]]) for i in range(len(odd))] + [f"So {a} {b}" for a in odd for b in odd]
+    ids, at = encoder.encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[at[i]:at[i + 1]].tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_give_back_every_id(spark, docs):
     path = job_dir(spark, "tokens")
     token_files.write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), 2)
