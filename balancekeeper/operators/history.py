fraud_feature_table: total a customer's hours from their own records only

Symptom: Building the feature table shuffled about ten times the bytes of the log it read.
Evidence: Over 3.6 million records (0.08 GB), 782 MB were written to shuffles and 1092 MB read. Most of that was totals per customer and hour: 6.7 million rows, dealt twice, more than half of them for hours without any record, in which only a time limit ended.
Fix: A record that leaves its time limit is now counted within the hour where that happens. Totals are built and dealt only for hours with records, and withdrawals of the last day are summed over these totals. Records carry fewer columns through the exchange. Hours stay the largest unit of work, so a busy customer is still spread over many tasks.
Effect: at 1 GB of input CPU 1779 -> 1608 s, shuffle 8.86 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8296 -> 8447 s, shuffle 54.30 -> 33.37 GB, spill 18.98 -> 18.57 GB, read 9.09 -> 9.09 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 1619 -> 1453 s, shuffle 7.79 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -1,10 +1,11 @@
 """What was known of a customer just before each of its transactions.
 
-Every feature is a sum over earlier records, some of them within a time limit. A record is
-turned into events: it adds its values at its own time and takes those with a limit back when
-the limit has passed. A feature is then the plain sum of all events before the record, and such
-sums are split by customer and hour: a window within each hour, plus the totals of the hours
-before it. So no task holds a whole customer, and no record meets the records of its window.
+Features are sums over a customer's earlier records, some of them within a time limit, and are
+split by customer and hour. A record's own hour holds the records shortly before it. Of the
+hours before, each adds one row of totals, and only the hour in which a time limit starts is
+needed record by record: so each record is also dealt to the hour in which it leaves the limit,
+where it counts until its time is up. No task holds a whole customer, and no record meets the
+records of its window.
 """
 
 from __future__ import annotations
@@ -16,25 +17,20 @@ from balancekeeper.functions import is_valid, money, signed_money
 from balancekeeper.operators.records import one_per_position, spread
 
 HOUR_US = 3_600_000_000
-DAY_US = 24 * HOUR_US
-_SUMS = ("n_hour", "withdrawn_day", "n_fraud", "balance")
+DAY = 24  # hours
 
 
-def _events(valid: DataFrame) -> DataFrame:
-    """One row per event with its time ``at`` in microseconds; a record's own event has the shift 0."""
-    at, none = F.unix_micros("log_time"), F.lit(0).cast("decimal(18,2)")
-    withdrawn = F.when(F.col("transaction_type") == "WITHDRAW", money()).otherwise(none)
+def _dealt(valid: DataFrame) -> DataFrame:
+    """Every record in its own ``hour`` and, ``later`` by that many hours, where it leaves a time limit.
 
-    def event(shift, n_hour, withdrawn_day, n_fraud, balance):
-        return F.struct(F.lit(shift).alias("shift"), F.lit(n_hour).alias("n_hour"), withdrawn_day.alias("withdrawn_day"),
-                        n_fraud.alias("n_fraud"), balance.alias("balance"))
-    own = event(0, 1, withdrawn, F.col("is_fraud").cast("int"), F.when(F.col("is_fraud"), none).otherwise(signed_money()))
-    hour_over = event(HOUR_US, -1, none, F.lit(0), none)
-    day_over = event(DAY_US, 0, (-withdrawn).cast("decimal(18,2)"), F.lit(0), none)
-    events = F.when(withdrawn != 0, F.array(own, hour_over, day_over)).otherwise(F.array(own, hour_over))
-    return (valid.select("part", "seq", "customer_id", "is_fraud", at.alias("at"), F.explode(events).alias("e"))
-            .select("part", "seq", "customer_id", "is_fraud", (F.col("at") + F.col("e.shift")).alias("at"), "e.*")
-            .withColumn("hour", F.floor(F.col("at") / F.lit(HOUR_US))))
+    ``at`` is its time or the end of the limit, in microseconds.
+    """
+    hour = F.floor(F.unix_seconds("log_time") / F.lit(3600))
+    withdrawal = F.col("transaction_type") == "WITHDRAW"
+    later = F.when(withdrawal & (money() != 0), F.array(F.lit(0), F.lit(1), F.lit(DAY))).otherwise(F.array(F.lit(0), F.lit(1)))
+    return (valid.select("part", "seq", "customer_id", "is_fraud", withdrawal.alias("withdrawal"), signed_money().alias("signed"),
+                         F.unix_micros("log_time").alias("at"), hour.alias("hour"), F.explode(later).alias("later"))
+            .withColumns({"at": F.col("at") + F.col("later") * F.lit(HOUR_US), "hour": F.col("hour") + F.col("later")}))
 
 
 def transaction_history(log: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -44,22 +40,47 @@ def transaction_history(log: DataFrame, tasks: int | None = None) -> DataFrame:
     older, ``n_fraud`` counts those flagged fraud, ``ms_since_last`` is the age of the newest (null without
     any) and ``balance`` sums the signed amounts of those not flagged.
     """
-    # Copies of a record have equal events, which meet in the partitioning that the windows need anyway.
+    # Copies of a record are dealt alike, so they meet in the partitioning that the windows need anyway.
     # The join below would look for null hours in one of its two inputs only; looking here lets both share one exchange.
-    events = _events(log.filter(is_valid())).filter(F.col("hour").isNotNull())
-    events = one_per_position(spread(events, "customer_id", "hour", tasks=tasks))
-    own_time = F.when(F.col("shift") == 0, F.col("at"))
-    earlier = Window.partitionBy("customer_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    within = events.select("*", *[F.sum(c).over(earlier).alias(f"_{c}") for c in _SUMS],
-                           F.max(own_time).over(earlier).alias("_last")).filter(F.col("shift") == 0)
-    totals = events.groupBy("customer_id", "hour").agg(*[F.sum(c).alias(c) for c in _SUMS], F.max(own_time).alias("last"))
-    hours_before = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    opening = totals.select("customer_id", "hour", *[F.sum(c).over(hours_before).alias(f"opening_{c}") for c in _SUMS],
-                            F.max("last").over(hours_before).alias("opening_last"))
+    dealt = _dealt(log.filter(is_valid())).filter(F.col("hour").isNotNull())
+    dealt = one_per_position(spread(dealt, "customer_id", "hour", tasks=tasks))
+    own = F.col("later") == 0
+    counts = dealt.withColumns({
+        "n": F.when(own, 1), "withdrawn": F.when(own & F.col("withdrawal"), -F.col("signed")),
+        "n_fraud": F.when(own, F.col("is_fraud").cast("int")), "last": F.when(own, F.col("at")),
+        "balance": F.when(own & ~F.col("is_fraud"), F.col("signed")),
+        "n_leaving": F.when(F.col("later") == 1, 1), "withdrawn_leaving": F.when(F.col("later") == DAY, -F.col("signed"))})
+
+    hour = Window.partitionBy("customer_id", "hour").orderBy("at")
+    earlier = hour.rangeBetween(Window.unboundedPreceding, -1)
+    whole = hour.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def total(column: str, window):
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    def limited(name: str):
+        """The hour's records so far, and those of the hour where the limit starts that are still within it."""
+        return total(name, earlier) + total(f"{name}_leaving", whole) - total(f"{name}_leaving", earlier)
+    within = counts.select(
+        "part", "seq", "customer_id", "hour", "at", "is_fraud", "later", limited("n").alias("n_hour"),
+        limited("withdrawn").alias("_withdrawn"), total("n_fraud", earlier).alias("_n_fraud"),
+        total("balance", earlier).alias("_balance"), F.max("last").over(earlier).alias("_last")).filter(own)
+
+    # Hours without a record of their own, only with leaving ones, need no totals.
+    totals = (counts.groupBy("customer_id", "hour")
+              .agg(*[F.sum(c).alias(c) for c in ("withdrawn", "n_fraud", "balance")], F.max("last").alias("last"))
+              .filter(F.col("last").isNotNull()))
+    hours = Window.partitionBy("customer_id").orderBy("hour")
+    before, day_before = hours.rangeBetween(Window.unboundedPreceding, -1), hours.rangeBetween(1 - DAY, -1)
+    opening = totals.select(
+        "customer_id", "hour", total("withdrawn", day_before).alias("opening_withdrawn"),
+        total("n_fraud", before).alias("opening_n_fraud"), total("balance", before).alias("opening_balance"),
+        F.max("last").over(before).alias("opening_last"))
 
     def feature(name: str, kind: str):
-        return (F.coalesce(f"_{name}", F.lit(0)) + F.coalesce(f"opening_{name}", F.lit(0))).cast(kind).alias(name)
+        return (F.col(f"_{name}") + F.col(f"opening_{name}")).cast(kind)
     age = F.col("at") - F.greatest("_last", "opening_last")
     return within.join(opening, ["customer_id", "hour"]).select(
-        "part", "seq", feature("n_hour", "long"), feature("withdrawn_day", "double"), feature("n_fraud", "long"),
-        F.floor(age / F.lit(1000)).cast("long").alias("ms_since_last"), feature("balance", "double"), "is_fraud")
+        "part", "seq", "n_hour", feature("withdrawn", "double").alias("withdrawn_day"),
+        feature("n_fraud", "long").alias("n_fraud"), F.floor(age / F.lit(1000)).cast("long").alias("ms_since_last"),
+        feature("balance", "double").alias("balance"), "is_fraud")

@@ -12,6 +12,21 @@ def plan(df):
     return df._jdf.queryExecution().toString()
 
 
+def exchanged_rows(df):
+    """Rows that each exchange of an executed plan wrote, the largest first."""
+    def nodes(node):
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "ShuffleExchangeExec":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from nodes(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            yield from nodes(node.plan())
+        for i in range(children.size()):
+            yield from nodes(children.apply(i))
+    return sorted(nodes(df._jdf.queryExecution().executedPlan()), reverse=True)
+
+
 @pytest.mark.parametrize("name", ["running_balances", "ordered_double_fold", "out_of_order_rows", "repair_event_time"])
 def test_tasks_grow_with_the_log(spark, sf001, monkeypatch, name):
     job = getattr(ledger, name)
@@ -52,3 +67,14 @@ def test_history_moves_the_log_once(spark, sf001):
     history = transaction_history(txn_log(spark, sf001))
     history.collect()
     assert "ReusedExchange" in plan(history)
+
+
+def test_history_sends_totals_only_of_hours_with_records(spark):
+    """Two customers with a withdrawal every third hour: one row of totals for each of these hours is dealt on."""
+    log = spark.range(200).selectExpr(
+        "0 AS part", "id AS seq", "timestamp_seconds(1767571200 + id * 10800) AS log_time", "'WITHDRAW' AS transaction_type",
+        "string(id % 2) AS customer_id", "1.0D AS amount", "false AS is_fraud", "timestamp_seconds(0) AS transaction_time")
+    history = transaction_history(log)
+    history.collect()
+    dealt, *totals = exchanged_rows(history)
+    assert dealt == 600 and set(totals) == {200}
