@@ -51,26 +51,26 @@ def _carried_before(spark: SparkSession, folder: str, batch_id: int, key: str, v
 
 
 def _start(stream: DataFrame, target: str, checkpoint: str, schema: str,
-           work: Callable[[DataFrame, DataFrame], tuple[DataFrame, ...]],
-           state_partitions: int | None) -> StreamingQuery:
+           work: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]], state_partitions: int | None,
+           prepare: Callable[[DataFrame, DataFrame], DataFrame] = lambda batch, carried: batch) -> StreamingQuery:
     """Work off the stream with ``work``: (batch, carried) -> (rows, carried values of the batch's keys).
 
-    Tables that ``work`` has persisted for both may follow and are freed after the writes.
+    Both results read the batch. With ``prepare``, ``work`` gets the table that it makes of (batch, carried)
+    in place of the batch. Only this table is kept meanwhile, so what both results share belongs there;
+    it has to read the whole batch, and once.
     """
     key, value = (field.split()[0] for field in schema.split(", "))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark, folder = batch.sparkSession, f"{target}/carried"
-        with computed(batch) as batch:
-            carried = _carried_before(spark, folder, batch_id, key, value, schema)
-            rows, changed, *held = work(batch, carried)
+        carried = _carried_before(spark, folder, batch_id, key, value, schema)
+        with computed(prepare(batch, carried)) as prepared:
+            rows, changed = work(prepared, carried)
             if batch_id % FULL_EVERY == 0:
                 changed = latest_by_key(changed.withColumn("_new", F.lit(1)).unionByName(
                     carried.withColumn("_new", F.lit(0))), key, ["_new"], [value])
             write_once(spark, rows.write, f"{target}/rows/batch_id={int(batch_id)}", source=checkpoint)
             write_once(spark, changed.write, f"{folder}/batch_id={int(batch_id)}", source=checkpoint)
-            for table in held:
-                table.unpersist()
 
     writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(publish).trigger(availableNow=True))
@@ -143,13 +143,15 @@ def start_fold(stream: DataFrame, target: str, checkpoint: str, advance: Advance
     """
     rows = stream.filter(is_counted()).select("customer_id", *FOLD_ORDER, "transaction_type", signed_money().alias("signed"))
 
-    def work(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, ...]:
-        folded = fold_records(batch, "customer_id", advance, start, opening=carried).persist()
+    def fold(batch: DataFrame, carried: DataFrame) -> DataFrame:
+        return fold_records(batch, "customer_id", advance, start, opening=carried)
+
+    def work(folded: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
         closing = latest_by_key(folded, "customer_id", FOLD_ORDER, ["after"]).withColumnRenamed("after", "value")
-        return result(folded), closing, folded
+        return result(folded), closing
 
     return _start(once_per_position(rows, dedup_within), target, checkpoint,
-                  "customer_id string, value decimal(38,2)", work, state_partitions)
+                  "customer_id string, value decimal(38,2)", work, state_partitions, fold)
 
 
 def start_overdraft_limit(stream: DataFrame, target: str, checkpoint: str, lowest: float = 0.0,

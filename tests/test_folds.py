@@ -6,12 +6,14 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from balancekeeper.operators.fold import by_record, fold_records
 from balancekeeper.operators.records import counted_records, one_per_position
 from balancekeeper.plans import ledger, streams
 from balancekeeper.runtime import job_dir, table_path
+from balancekeeper.streaming import ordered
 
 
 def counted(spark, data):
@@ -68,6 +70,39 @@ def test_replay_goes_on_after_a_stop_and_in_any_split(spark, odd):
         assert result(streams.overdraft_limit_replay(spark, folder, out=out, max_files=1)) == expected
 
 
+def test_replay_keeps_one_table_of_a_micro_batch(spark, sf001, monkeypatch):
+    """Both writes read the folded records; the micro-batch isn't kept beside them, and its state is updated once."""
+    kept, write_once = [], ordered.write_once
+    tables = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+
+    def write(*args, **options):
+        written = write_once(*args, **options)
+        kept.append(len(tables() - earlier))
+        return written
+    monkeypatch.setattr(ordered, "write_once", write)
+    earlier, out = tables(), job_dir(spark, "limit")
+    query = ordered.start_overdraft_limit(streams.log_stream(spark, sf001), out, f"{out}/checkpoint")
+    query.awaitTermination()
+    assert kept == [1, 1] and not tables() - earlier
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == len(counted(spark, sf001))
+
+
+def test_replay_goes_on_after_a_crash_behind_both_writes(spark, sf001, monkeypatch):
+    """The micro-batch runs again; its results stay as written and its state is complete."""
+    out, write_once = job_dir(spark, "limit"), ordered.write_once
+
+    def crash(session, writer, path, **options):
+        write_once(session, writer, path, **options)
+        if "/carried/" in path:
+            raise RuntimeError("made-up failure for this test")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ordered, "write_once", crash)
+        streams.overdraft_limit_replay(spark, sf001, out=out)
+    expected = under_limit(counted(spark, sf001), 0)
+    for _ in range(2):
+        assert result(streams.overdraft_limit_replay(spark, sf001, out=out)) == expected
+
+
 def test_fold_takes_opening_values_and_crosses_arrow_batches(spark):
     rows = spark.range(1000).select(F.when(F.col("id") % 3 == 0, "b").otherwise("a").alias("k"), "id")
     opening = spark.createDataFrame([("a", 7.0), ("c", 5.0)], "k string, value double")
