overdraft_alerts_stream: take alerts and carried balances from one pass

Symptom: Every micro-batch was stored whole and then read twice, once for the alerts and once to add up each customer's balance again for the next micro-batch.
Evidence: Over 3.6 million records (0.08 GB), all 3.4 million counted ones were stored and scanned twice. The tasks took 955 seconds per GB, with 368 MB written to shuffles and 482 MB read.
Fix: The running sums already hold every customer's total per hour, so they now also give the balance after the last one. Only the alerts and the records of each customer's last hour are stored, and both outputs come from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1354 -> 1309 s, shuffle 4.29 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 0.96 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 102 -> 84 MB; at 6 GB of input CPU 6901 -> 5382 s, shuffle 25.58 -> 23.62 GB, spill 0.00 -> 0.00 GB, read 22.18 -> 5.72 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1432 -> 1254 s, shuffle 3.86 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 0.94 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 102 -> 80 MB.

@@ -34,6 +34,7 @@ RUNNING_SCHEMA = ("part int, seq long, customer_id string, log_time timestamp, "
 ALERT_SCHEMA = "part int, seq long, customer_id string, balance double"
 LIMIT_SCHEMA = "part int, seq long, customer_id string, accepted boolean, balance double"
 REPAIR_SCHEMA = "part int, seq long, transaction_time timestamp, event_time timestamp"
+BALANCES_CARRIED = "customer_id string, signed decimal(38,2)"
 
 # A batch writes the carried values of its own keys; every so many batches one writes those of
 # all keys, so that the next need not read further back.
@@ -86,38 +87,44 @@ def read_rows(spark: SparkSession, target: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{target}/rows").select(*empty.columns)
 
 
-def _start_balances(stream: DataFrame, target: str, checkpoint: str, dedup_within: str | None,
-                    state_partitions: int | None, result: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+def _amounts(stream: DataFrame, dedup_within: str | None) -> DataFrame:
     rows = (stream.filter(is_counted())
             .select("part", "seq", "customer_id", "log_time", signed_money().alias("signed")))
+    return once_per_position(rows, dedup_within)
 
+
+def start_running_balances(stream: DataFrame, target: str, checkpoint: str, dedup_within: str | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
+    """Write the balance after every counted record; sums are exact decimals."""
     def work(batch: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
         run = prefix_sum(batch, "customer_id", "signed", "running", dedup=None, opening=carried)
         totals = batch.groupBy("customer_id").agg(F.sum("signed").alias("_total"))
         closing = totals.join(carried, "customer_id", "left").select(
             "customer_id", (F.col("_total") + F.coalesce("signed", F.lit(0).cast("decimal(38,2)")))
             .cast("decimal(38,2)").alias("signed"))
-        return result(run), closing
-
-    return _start(once_per_position(rows, dedup_within), target, checkpoint,
-                  "customer_id string, signed decimal(38,2)", work, state_partitions)
-
+        return run.select("part", "seq", "customer_id", "log_time", F.col("signed").cast("double").alias("signed_amount"),
+                          F.col("running").cast("double").alias("balance")), closing
 
-def start_running_balances(stream: DataFrame, target: str, checkpoint: str, dedup_within: str | None = None,
-                           state_partitions: int | None = None) -> StreamingQuery:
-    """Write the balance after every counted record; sums are exact decimals."""
-    return _start_balances(stream, target, checkpoint, dedup_within, state_partitions, lambda run: run.select(
-        "part", "seq", "customer_id", "log_time", F.col("signed").cast("double").alias("signed_amount"),
-        F.col("running").cast("double").alias("balance")))
+    return _start(_amounts(stream, dedup_within), target, checkpoint, BALANCES_CARRIED, work, state_partitions)
 
 
 def start_overdraft_alerts(stream: DataFrame, target: str, checkpoint: str, dedup_within: str | None = None,
                            state_partitions: int | None = None) -> StreamingQuery:
     """Write one alert per counted record that takes a balance from >= 0 to < 0."""
-    before = F.col("running") - F.col("signed")
-    return _start_balances(stream, target, checkpoint, dedup_within, state_partitions, lambda run: run.filter(
-        (before >= 0) & (F.col("running") < 0)).select(
-            "part", "seq", "customer_id", F.col("running").cast("double").alias("balance")))
+    def alerts_and_last(batch: DataFrame, carried: DataFrame) -> DataFrame:
+        """The alerts, and the records of each customer's last hour, which know the balance to carry over."""
+        run = prefix_sum(batch, "customer_id", "signed", "running", dedup=None, opening=carried, closing="closing")
+        alert = (F.col("running") - F.col("signed") >= 0) & (F.col("running") < 0)
+        return run.select("part", "seq", "customer_id", F.col("running").cast("double").alias("balance"), "closing",
+                          alert.alias("alert")).filter(F.col("alert") | F.col("closing").isNotNull())
+
+    def work(found: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+        closing = (found.filter(F.col("closing").isNotNull()).groupBy("customer_id")
+                   .agg(F.max("closing").cast("decimal(38,2)").alias("signed")))
+        return found.filter("alert").select("part", "seq", "customer_id", "balance"), closing
+
+    return _start(_amounts(stream, dedup_within), target, checkpoint, BALANCES_CARRIED, work, state_partitions,
+                  alerts_and_last)
 
 
 def start_event_time_repair(stream: DataFrame, target: str, checkpoint: str, now: str = "2026-04-01 00:00:00",
